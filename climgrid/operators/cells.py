@@ -27,6 +27,9 @@ CELL_KEY = ("uri", "variable", "day", "y", "x")
 # Side of the square bins used to turn window containment into an equi-join.
 BIN = 32
 
+# Largest lookup table (windows, bins or snapped sites) sent whole to every task.
+BROADCAST_ROWS = 2_000_000
+
 
 def current_cells(cells: DataFrame, cluster_by: Sequence[str] | None = None,
                   keep: Sequence[str] = ("raw", "fill_value", "loaded_at")) -> DataFrame:
@@ -67,6 +70,15 @@ def window_bins(windows: DataFrame, bin_size: int = BIN) -> DataFrame:
                                                   F.floor(F.col("y1") / bin_size).cast("int")))))
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the small table only.  Above the bound the table is
+    joined by shuffle, and adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = (),
                     bin_size: int = BIN) -> DataFrame:
     """Cells inside each window, both ends inclusive.
@@ -79,6 +91,8 @@ def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = ()
     rows a window makes (at most 45 x 23 for the whole grid at 32).
     """
     binned = window_bins(windows, bin_size)
+    if binned.count() <= BROADCAST_ROWS:
+        binned = F.broadcast(binned)
     keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
                                "by": F.floor(F.col("y") / bin_size).cast("int")})
     joined = keyed.join(binned, [*on, "bx", "by"])
@@ -90,3 +104,28 @@ def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = ()
 def cells_at_points(cells: DataFrame, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Cells under each snapped point: an equi-join on ``x, y`` (and ``on``)."""
     return cells.join(points, [*on, "x", "y"])
+
+
+def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN) -> DataFrame:
+    """Raw cells that lie in at least one window: a semi-join on bins.
+
+    Narrows the cells before they are deduplicated, so the shuffle only carries
+    cells some window asks for.  The bin table is broadcast when its size is
+    within :data:`BROADCAST_ROWS`.
+    """
+    pairs = window_bins(windows.select("x0", "x1", "y0", "y1").distinct(), bin_size)
+    bins = pairs.groupBy("bx", "by").agg(
+        F.collect_list(F.struct("x0", "x1", "y0", "y1")).alias("_w"))
+    if pairs.count() <= BROADCAST_ROWS:
+        bins = F.broadcast(bins)
+    keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
+                               "by": F.floor(F.col("y") / bin_size).cast("int")})
+    hit = F.exists("_w", lambda w: F.col("x").between(w["x0"], w["x1"])
+                   & F.col("y").between(w["y0"], w["y1"]))
+    return (keyed.join(bins, ["bx", "by"])
+            .where(hit).drop("bx", "by", "_w"))
+
+
+def at_any_point(cells: DataFrame, points: DataFrame) -> DataFrame:
+    """Raw cells under at least one snapped point (broadcast semi-join on ``x, y``)."""
+    return cells.join(small_side(points.select("x", "y").distinct()), ["x", "y"], "left_semi")
