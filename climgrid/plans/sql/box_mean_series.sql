@@ -31,6 +31,6 @@ WITH win AS (
         AND c.x BETWEEN br.x0 AND br.x1 AND c.y BETWEEN br.y0 AND br.y1)
 SELECT request_id, variable, seq, day,
        COALESCE((date_diff('day', DATE '1970-01-01', make_date(TRY_CAST(NULLIF(regexp_extract(uri, '_(2[01][0-9]{2}).', 1), '') AS INTEGER), 1, 1)) + day)::BIGINT * 86400000, day::BIGINT) AS instant, CASE WHEN TRY_CAST(NULLIF(regexp_extract(uri, '_(2[01][0-9]{2}).', 1), '') AS INTEGER) IS NOT NULL THEN epoch_ms((date_diff('day', DATE '1970-01-01', make_date(TRY_CAST(NULLIF(regexp_extract(uri, '_(2[01][0-9]{2}).', 1), '') AS INTEGER), 1, 1)) + day)::BIGINT * 86400000) END AS ts,
-       CAST(count(CASE WHEN NOT isnan(value) THEN value END) AS INTEGER) AS n_values,
-       avg(CASE WHEN NOT isnan(value) THEN value::DOUBLE END) AS mean_value
+       CAST(count(CASE WHEN NOT lower(CAST(value AS VARCHAR)) IN ('nan', '-nan') THEN value END) AS INTEGER) AS n_values,
+       avg(CASE WHEN NOT lower(CAST(value AS VARCHAR)) IN ('nan', '-nan') THEN value::DOUBLE END) AS mean_value
 FROM pk GROUP BY request_id, uri, variable, seq, day
