@@ -2,3 +2,22 @@
 
 The folder holds the archive's Parquet tables (see ``climgrid.sources``).
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from climgrid.plans import catalog, extraction, indices, quality, rasters, regional
+
+MODULES = (catalog, extraction, quality, regional, indices, rasters)
+
+
+def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job called ``name`` in any of the plan modules."""
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
