@@ -32,10 +32,15 @@ def _box_day_cells(requests, boxes, cells, kind, one_day, grid):
     return request_cells(cells, days).withColumn("value", masked("raw", "fill_value"))
 
 
-def box_tiles(requests: DataFrame, boxes: DataFrame, cells: DataFrame,
-              grid: GridSpec = GRID) -> DataFrame:
-    """One masked, north-up, time-keyed tile per box request, variable and day."""
-    picked = _box_day_cells(requests, boxes, cells, "box", False, grid)
+def box_request_days(requests: DataFrame, boxes: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """One row per box request and requested day, with the box's window."""
+    reqs = box_requests(requests, boxes, kinds=("box",), grid=grid).where("valid")
+    return request_days(reqs).select("request_id", "box_id", "uri", "seq", "day", *WINDOW)
+
+
+def tiles_of_days(days: DataFrame, cells: DataFrame) -> DataFrame:
+    """Masked north-up, time-keyed tiles for rows of :func:`box_request_days`."""
+    picked = request_cells(cells, days).withColumn("value", masked("raw", "fill_value"))
     keys = ("request_id", "box_id", "uri", "variable", "seq", "day", *WINDOW)
     tiles = (picked.groupBy(*keys)
              .agg(F.collect_list(F.struct(north_up_index().cast("int").alias("idx"),
@@ -46,11 +51,20 @@ def box_tiles(requests: DataFrame, boxes: DataFrame, cells: DataFrame,
         *keys, "instant", "ts", "fill_value", "pixels", "n_missing")
 
 
-def point_series(requests: DataFrame, sites: DataFrame, cells: DataFrame,
-                 grid: GridSpec = GRID) -> DataFrame:
-    """The nearest cell's value per point request, variable and requested day."""
+def box_tiles(requests: DataFrame, boxes: DataFrame, cells: DataFrame,
+              grid: GridSpec = GRID) -> DataFrame:
+    """One masked, north-up, time-keyed tile per box request, variable and day."""
+    return tiles_of_days(box_request_days(requests, boxes, grid), cells)
+
+
+def point_request_days(requests: DataFrame, sites: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """One row per point request and requested day, with the site's snapped cell."""
     reqs = point_requests(requests, sites, grid).where("valid")
-    days = request_days(reqs).select("request_id", "point_id", "uri", "seq", "day", "x", "y")
+    return request_days(reqs).select("request_id", "point_id", "uri", "seq", "day", "x", "y")
+
+
+def series_of_days(days: DataFrame, cells: DataFrame) -> DataFrame:
+    """Raw and masked values with time keys for rows of :func:`point_request_days`."""
     keys = ["uri", "day", "x", "y"]
     narrowed = cells.join(days.select(*keys).distinct(), keys, "left_semi")
     series = current_cells(narrowed).join(days, keys)
@@ -59,6 +73,12 @@ def point_series(requests: DataFrame, sites: DataFrame, cells: DataFrame,
                          "instant", "ts", "raw", "value")
 
 
+def point_series(requests: DataFrame, sites: DataFrame, cells: DataFrame,
+                 grid: GridSpec = GRID) -> DataFrame:
+    """The nearest cell's value per point request, variable and requested day."""
+    return series_of_days(point_request_days(requests, sites, grid), cells)
+
+
 def day_slices(requests: DataFrame, boxes: DataFrame, cells: DataFrame,
                grid: GridSpec = GRID) -> DataFrame:
     """One north-up matrix of unmasked values per slice request and variable."""
