@@ -41,3 +41,42 @@ def write_cells(cells: DataFrame, path: str) -> None:
     """Ingested cells as a table partitioned by variable and year."""
     append_new_rows(cells, path, ("uri", "variable", "day", "y", "x", "loaded_at"),
                     ("variable", "year"))
+
+
+def ingest_into(cells: DataFrame, variables: DataFrame, table: str, quarantine: str) -> None:
+    """Ingest stored cells: accepted current cells to ``table``, rejects to ``quarantine``.
+
+    The table is partitioned by variable and year; the quarantine keeps each
+    rejected current cell with its reason.  Rerunning on the same input adds
+    no rows to either.
+    """
+    from climgrid.operators.quality import checked_current_cells
+
+    checked = checked_current_cells(cells, variables).cache()
+    key = ("uri", "variable", "day", "y", "x", "loaded_at")
+    accepted = checked.where("reason IS NULL").select(
+        "uri", "variable", "day", "y", "x", "raw", "fill_value", "value", "year", "loaded_at")
+    append_new_rows(accepted, table, key, ("variable", "year"))
+    rejected = checked.where("reason IS NOT NULL").select(
+        "uri", "variable", "day", "y", "x", "raw", "fill_value", "loaded_at", "reason")
+    append_new_rows(rejected, quarantine, key)
+    checked.unpersist()
+
+
+def merge_cells(batch: DataFrame, table: str) -> None:
+    """Merge delivered cells into the versioned cell table at ``table``, in place.
+
+    Only versions the table lacks are appended, so a batch applied twice
+    changes nothing; :func:`read_merged_cells` gives one row per key.
+    """
+    from climgrid.operators.quality import new_versions
+
+    existing = batch.sparkSession.read.parquet(table) if _exists(batch, table) else None
+    new_versions(batch, existing).write.mode("append").partitionBy("variable").parquet(table)
+
+
+def read_merged_cells(spark, table: str) -> DataFrame:
+    """The current row and version count of every key of a merged cell table."""
+    from climgrid.operators.quality import resolve_versions
+
+    return resolve_versions(spark.read.parquet(table))

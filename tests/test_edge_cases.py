@@ -144,3 +144,27 @@ def test_zones_are_deterministic_and_cover_every_profiled_cell(spark, small_fold
     assert sorted(a) == sorted(b)
     assert len({(r["y"], r["x"]) for r in a}) == len(a)
     assert {r["zone"] for r in a} <= {0, 1, 2}
+
+
+def test_merge_in_batches_equals_upsert_and_replays_add_nothing(spark, tmp_path, small_folder):
+    from climgrid.operators.quality import upsert_cells
+    from rows import rows_of_spark
+
+    cells = t.cell_values(spark, small_folder)
+    table = str(tmp_path / "cells")
+    parts = cells.randomSplit([0.5, 0.5], seed=3)
+    for part in (parts[1], parts[0], parts[1]):
+        sinks.merge_cells(part, table)
+    got = sinks.read_merged_cells(spark, table)
+    want = upsert_cells(cells)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_ingest_rerun_gives_the_same_tables(spark, tmp_path, small_folder):
+    cells, variables = t.cell_values(spark, small_folder), t.nc_variables(spark, small_folder)
+    table, bad = str(tmp_path / "ingested"), str(tmp_path / "rejected")
+    sinks.ingest_into(cells, variables, table, bad)
+    n, m = spark.read.parquet(table).count(), spark.read.parquet(bad).count()
+    sinks.ingest_into(cells, variables, table, bad)
+    assert (spark.read.parquet(table).count(), spark.read.parquet(bad).count()) == (n, m)
+    assert n > 0 and m > 0
