@@ -46,7 +46,7 @@ def test_headers_list_variables_in_file_order(spark, archive):
     tasmax = sorted((r for r in rows if r["uri"].endswith("tasmax_day_2050.nc")),
                     key=lambda r: r["ordinal"])
     assert [r["name"] for r in tasmax] == ["time", "tasmax"]
-    assert tasmax[1]["shape"] == [0, 720, 1440] and tasmax[1]["is_record"]
+    assert tasmax[1]["shape"] == [4, 720, 1440] and tasmax[1]["is_record"]
     assert dict((a["name"], a["value"]) for a in tasmax[1]["attrs"])["_FillValue"] == "1e+20"
     pr = [r for r in rows if r["uri"].endswith("pr_day_2051.nc")][0]
     assert pr["shape"] == [4, 720, 1440] and not pr["is_record"]
