@@ -114,16 +114,22 @@ def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN)
     within :data:`BROADCAST_ROWS`.
     """
     pairs = window_bins(windows.select("x0", "x1", "y0", "y1").distinct(), bin_size)
+    # A window that covers its whole bin admits every cell of it unchecked, so
+    # each bin keeps only the windows whose edges cross it.
+    left, bottom = F.col("bx") * bin_size, F.col("by") * bin_size
+    covers = ((F.col("x0") <= left) & (F.col("x1") >= left + bin_size - 1)
+              & (F.col("y0") <= bottom) & (F.col("y1") >= bottom + bin_size - 1))
     bins = pairs.groupBy("bx", "by").agg(
-        F.collect_list(F.struct("x0", "x1", "y0", "y1")).alias("_w"))
+        F.max(covers).alias("_full"),
+        F.collect_list(F.when(~covers, F.struct("x0", "x1", "y0", "y1"))).alias("_w"))
     if pairs.count() <= BROADCAST_ROWS:
         bins = F.broadcast(bins)
     keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
                                "by": F.floor(F.col("y") / bin_size).cast("int")})
-    hit = F.exists("_w", lambda w: F.col("x").between(w["x0"], w["x1"])
-                   & F.col("y").between(w["y0"], w["y1"]))
+    hit = F.col("_full") | F.exists("_w", lambda w: F.col("x").between(w["x0"], w["x1"])
+                                    & F.col("y").between(w["y0"], w["y1"]))
     return (keyed.join(bins, ["bx", "by"])
-            .where(hit).drop("bx", "by", "_w"))
+            .where(hit).drop("bx", "by", "_w", "_full"))
 
 
 def at_any_point(cells: DataFrame, points: DataFrame) -> DataFrame:

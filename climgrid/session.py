@@ -2,12 +2,14 @@
 
 Jobs that cut lineage (checkpointed pyramid levels, streaming state and the
 tables streams merge into) write under ``spark.checkpoint.dir``, a folder
-shared by the cluster.  The cluster names it in its configuration; local
-runs and tests set their own before calling the jobs.
+shared by the cluster.  The cluster names it in its configuration; only a
+session that names none (a local run) gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -26,9 +28,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
+    """The session's checkpoint folder, set on the context.
+
+    A session without one must be local (a cluster would lose state kept on
+    one machine); it gets a fresh folder, and asking a cluster session
+    without a setting raises.
+    """
     found = checkpoint_dir(spark)
     if not found:
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
+        found = tempfile.mkdtemp(prefix="climgrid-checkpoints-")
     spark.sparkContext.setCheckpointDir(found)
     return spark.sparkContext.getCheckpointDir()
