@@ -24,6 +24,8 @@ SUMMER_DAY_K = 298.15
 HOT_DAY_K = 303.15
 SECONDS_PER_DAY = 86400.0
 WET_DAY_MM = 1.0
+# Shortest run of hot days that counts as a heat wave.
+HEAT_WAVE_DAYS = 3
 
 PER_FILE_CELL = ("uri", "y", "x")
 
@@ -71,28 +73,59 @@ def precip_indices(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
                  F.max(mm).alias("rx1day_mm")))
 
 
-def longest_hot_spell(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
-    """Per tasmax file and cell: longest run of consecutive hot days and its start.
+def day_runs(current: DataFrame, condition: Column) -> DataFrame:
+    """Maximal runs of consecutive days meeting ``condition`` per file and cell.
 
-    Gaps and islands: among hot days ordered by day, ``day - row_number`` is
-    constant exactly within a run of consecutive days.  The window is
-    partitioned by file and cell, so a partition holds one cell's days.
+    Gaps and islands: among the days that qualify, ordered by day,
+    ``day - row_number`` is constant exactly within a run of consecutive
+    days.  The window is partitioned by file and cell, so a partition holds
+    one cell's days.  Gives ``_run, n, start, peak`` per run.
     """
-    current = valid_cells(cells, "tasmax", PER_FILE_CELL, grid)
-    hot = current.where(_good() > HOT_DAY_K)
     order = Window.partitionBy(*PER_FILE_CELL).orderBy("day")
-    runs = (hot.withColumn("_run", F.col("day") - F.row_number().over(order))
+    return (current.where(condition)
+            .withColumn("_run", F.col("day") - F.row_number().over(order))
             .groupBy(*PER_FILE_CELL, "_run")
-            .agg(F.count("*").cast("int").alias("n"), F.min("day").alias("start")))
+            .agg(F.count("*").cast("int").alias("n"), F.min("day").alias("start"),
+                 F.max(F.col("value")).alias("peak")))
+
+
+def _longest_run(current: DataFrame, condition: Column, names: tuple[str, str, str]) -> DataFrame:
+    runs = day_runs(current, condition)
     best = (runs.groupBy(*PER_FILE_CELL)
             .agg(F.max(F.struct("n", (-F.col("start")).alias("neg_start"))).alias("b"),
-                 F.sum("n").cast("int").alias("n_hot")))
+                 F.sum("n").cast("int").alias("n_total")))
     every = current.select(*PER_FILE_CELL).distinct()
+    longest, start, total = names
     return (every.join(best, list(PER_FILE_CELL), "left")
             .select(*PER_FILE_CELL,
-                    F.coalesce(F.col("b.n"), F.lit(0)).alias("max_run"),
-                    (-F.col("b.neg_start")).alias("start_day"),
-                    F.coalesce("n_hot", F.lit(0)).alias("n_hot")))
+                    F.coalesce(F.col("b.n"), F.lit(0)).alias(longest),
+                    (-F.col("b.neg_start")).alias(start),
+                    F.coalesce("n_total", F.lit(0)).alias(total)))
+
+
+def longest_hot_spell(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """Per tasmax file and cell: longest run of consecutive hot days and its start."""
+    current = valid_cells(cells, "tasmax", PER_FILE_CELL, grid)
+    return _longest_run(current, _good() > HOT_DAY_K, ("max_run", "start_day", "n_hot"))
+
+
+def consecutive_dry_days(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """Per precipitation file and cell: longest run of days under 1 mm and its start.
+
+    A day without a cell, or with a fill, NULL or NaN value, breaks a run.
+    """
+    current = valid_cells(cells, "pr", PER_FILE_CELL, grid)
+    dry = (_good() * F.lit(SECONDS_PER_DAY)) < WET_DAY_MM
+    return _longest_run(current, dry, ("max_dry_run", "start_day", "n_dry"))
+
+
+def heat_wave_events(cells: DataFrame, min_days: int = HEAT_WAVE_DAYS,
+                     grid: GridSpec = GRID) -> DataFrame:
+    """Every run of at least ``min_days`` consecutive hot days per tasmax file and cell."""
+    current = valid_cells(cells, "tasmax", PER_FILE_CELL, grid)
+    return (day_runs(current, _good() > HOT_DAY_K).where(F.col("n") >= min_days)
+            .select(*PER_FILE_CELL, F.col("start").alias("start_day"),
+                    F.col("n").alias("n_days"), F.col("peak").alias("peak_value")))
 
 
 def annual_mean_trend(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:

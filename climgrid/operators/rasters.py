@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from climgrid.functions.grid import GRID, GridSpec, on_grid
 from climgrid.functions.values import is_valid
 from climgrid.operators.cells import current_cells, with_value
+from climgrid.operators.tiles import finish_tiles, resample_pow2, to_matrix, with_pow2_size
 from climgrid.session import require_checkpoint_dir
-from climgrid.operators.tiles import (finish_tiles, north_up_index, resample_pow2, to_matrix,
-                                      with_pow2_size)
 
 FILE_DAY = ("uri", "variable", "day")
 

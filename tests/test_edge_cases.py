@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from climgrid import api, sinks
 from climgrid.functions.grid import with_snap, with_window, with_wrapped_window

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-import os
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from climgrid.operators import indices, rasters
@@ -107,3 +106,42 @@ def test_approx_distinct_cells_within_five_percent(spark, mid_folder):
         assert r["n_rows"] == e["n"]
         assert abs(r["approx_cells"] - e["c"]) <= 0.05 * e["c"]
         assert abs(r["approx_days"] - e["d"]) <= 0.05 * e["d"]
+
+
+def brute_runs(days_values, hot):
+    """Maximal runs of consecutive qualifying days, by walking the days in order."""
+    runs, cur = [], None
+    for d in sorted(days_values):
+        v = days_values[d]
+        ok = v is not None and not math.isnan(v) and hot(v)
+        if ok and cur is not None and d == cur[0] + cur[1]:
+            cur[1] += 1
+            cur[2] = max(cur[2], v)
+        elif ok:
+            cur = [d, 1, v]
+            runs.append(cur)
+        else:
+            cur = None
+    return [tuple(r) for r in runs]
+
+
+def test_runs_match_a_walk_over_the_days(spark):
+    from climgrid.operators.indices import heat_wave_events, longest_hot_spell
+
+    # Made-up tasmax days of one cell: runs of 4 and 3 hot days, a gap day with
+    # no cell, a fill day and a NaN day that break runs.
+    vals = {0: 305.0, 1: 306.0, 2: 307.5, 3: 304.0, 4: 290.0, 5: 310.0, 6: 311.0, 8: 312.0,
+            9: 313.0, 10: 314.0, 11: 1e20, 12: 305.0, 13: float("nan"), 14: 305.5}
+    rows = [("f_2050.nc", "tasmax", d, 100, 200, v, 1e20, dt.datetime(2026, 1, 1))
+            for d, v in vals.items()]
+    cells = spark.createDataFrame(rows, "uri string, variable string, day int, y int, x int, "
+                                        "raw float, fill_value float, loaded_at timestamp")
+    masked_vals = {d: (None if v == 1e20 else v) for d, v in vals.items()}
+    want = brute_runs(masked_vals, lambda v: v > 303.15)
+    got = sorted((r["start_day"], r["n_days"], r["peak_value"])
+                 for r in heat_wave_events(cells).collect())
+    assert got == [w for w in want if w[1] >= 3]
+    best = longest_hot_spell(cells).first()
+    top = max(want, key=lambda r: (r[1], -r[0]))
+    assert (best["max_run"], best["start_day"], best["n_hot"]) == (top[1], top[0],
+                                                                   sum(r[1] for r in want))
