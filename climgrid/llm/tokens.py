@@ -17,7 +17,7 @@ import numpy as np
 
 from climgrid.llm.texts import ragged, words
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 
 _UNCLEAR = re.compile(r" \s|\s ")
 _CLEAR_CUT = re.compile(r"(?<=\S)(?= \S)")
