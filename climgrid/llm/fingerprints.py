@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.texts import CHUNK_CHARS, broadcast_if_small, chunks, words
+from climgrid.llm.texts import broadcast_if_small, chunks, words
 
 BITS = 64
 RADIUS = 3
@@ -135,7 +135,7 @@ def edit_with_next(docs: DataFrame) -> DataFrame:
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, followed = None, False
-        for frame in chunks(frames, max_chars=CHUNK_CHARS // 2):
+        for frame in chunks(frames):
             if followed:
                 continue
             if frame["guest"].any():  # only the first guest follows

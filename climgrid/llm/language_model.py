@@ -62,8 +62,8 @@ class Model(NamedTuple):
 
 def held_out(doc_id: str | Column, parts: int = 10) -> Column:
     """Whether a document belongs to the part that no training sees."""
-    key = F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit(""))
-    return F.crc32(key.cast("string").cast("binary")) % parts == 0
+    key = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
+    return F.crc32(F.coalesce(key, F.lit("")).cast("binary")) % parts == 0
 
 
 def shared_symbol(word: bytes) -> int:

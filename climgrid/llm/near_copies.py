@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.llm.components import components
-from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage, words
+from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage, ragged, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,6 +35,10 @@ ROWS = 5
 PIVOTS = (0x1B873593CC9E2D51, 0x52DCE729B38B34E8, 0x38495AB5E6546B64)
 
 
+# Members of a crowded band that one task compares with as many others.
+BLOCK = 2000
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers (the SplitMix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -92,7 +96,7 @@ def signatures(hashes: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_tex
 
 
 def _bands(docs: DataFrame) -> DataFrame:
-    """``band`` keys of every text that has words."""
+    """``doc_id``, ``node`` and the keys of all ``bands``, null for texts without words."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in chunks(frames):
             found = signatures(*shingles(frame["text"]), len(frame)).reshape(-1, BANDS, ROWS)
@@ -100,17 +104,15 @@ def _bands(docs: DataFrame) -> DataFrame:
             for i in range(ROWS):
                 keys = _mix(keys * np.uint64(31) + found[:, :, i])
             worded = frame["text"].str.contains(r"[^\x20\x09-\x0D]").to_numpy(bool)
-            yield pd.DataFrame({"node": frame["node"][worded],
-                                "bands": list(keys[worded].view(np.int64))})
-
-    return docs.select("node", "text").mapInPandas(run, "node bigint, bands array<bigint>")
+            yield frame[["doc_id", "node"]].assign(
+                bands=[k if w else None for k, w in zip(keys.view(np.int64), worded, strict=True)])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(run, f"doc_id {kind}, node bigint, bands array<bigint>")
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose weighted shingles are similar enough."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
+def _weighed(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``hashes`` and ``weights`` of the shingles of every text among ``nodes``."""
     def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in chunks(frames):
             hashes, weights, owner = shingles(frame["text"])
@@ -120,18 +122,22 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 "hashes": [h.tobytes() for h in np.split(hashes, cuts)],
                 "weights": [w.astype(np.float32).tobytes() for w in np.split(weights, cuts)]})
 
-    known = cut_lineage(docs.select("node", "text")
-                        .join(broadcast_if_small(wanted), "node", "left_semi")
-                        .dropDuplicates(["node"])
-                        .mapInPandas(weigh, "node bigint, hashes binary, weights binary"))
+    return cut_lineage(docs.select("node", "text").join(broadcast_if_small(nodes), "node", "left_semi")
+                       .dropDuplicates(["node"])
+                       .mapInPandas(weigh, "node bigint, hashes binary, weights binary"))
+
+
+def _sets(frame: pd.DataFrame, suffix: str = "") -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.frombuffer(h, np.uint64), np.frombuffer(w, np.float32).astype(float))
+            for h, w in zip(frame[f"hashes{suffix}"], frame[f"weights{suffix}"], strict=True)]
 
+
+def _verified(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose weighted shingles are similar enough."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            similar = [probability_jaccard(
-                np.frombuffer(h, np.uint64), np.frombuffer(w, np.float32).astype(float),
-                np.frombuffer(g, np.uint64), np.frombuffer(v, np.float32).astype(float))
-                >= SIMILARITY for h, w, g, v in frame[["hashes", "weights", "hashes_b",
-                                                       "weights_b"]].itertuples(index=False)]
+            similar = [probability_jaccard(*x, *y) >= SIMILARITY
+                       for x, y in zip(_sets(frame), _sets(frame, "_b"), strict=True)]
             yield frame.loc[np.array(similar, bool), ["a", "b"]]
 
     other = known.select(*[F.col(c).alias(f"{c}_b") for c in known.columns])
@@ -141,6 +147,35 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInPandas(compare, "a bigint, b bigint"))
 
 
+def _links_across(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between the marked and the other rows of a block, if of different components.
+
+    Postings of the block's shingles count what a text shares with all others
+    at once, so no pair is written down unless it is a link.
+    """
+    marked, others = frame[frame["marked"]], frame[~frame["marked"]]
+    known = _sets(others)
+    sizes = np.array([len(h) for h, _ in known], np.int64)
+    plain = np.array([bool((w == 1).all()) for _, w in known], bool)
+    flat = np.concatenate([*(h for h, _ in known), np.zeros(0, np.uint64)])
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], np.repeat(np.arange(len(known)), sizes)[order]
+    nodes, component = others["node"].to_numpy(), others["component"].to_numpy()
+    found = []
+    for node, own, (hashes, weights) in zip(marked["node"], marked["component"], _sets(marked),
+                                            strict=True):
+        low = np.searchsorted(flat, hashes)
+        shared = owner[ragged(low, np.searchsorted(flat, hashes, side="right") - low)]
+        common = np.bincount(shared, minlength=len(known))
+        # Without repeated shingles the similarity is that of plain sets.
+        simple = plain & bool((weights == 1).all())
+        similar = simple & (common >= SIMILARITY * (len(hashes) + sizes - common))
+        for i in np.flatnonzero(~simple & (common > 0) & (component != own)):
+            similar[i] = probability_jaccard(hashes, weights, *known[i]) >= SIMILARITY
+        found += [(node, other) for other in nodes[similar & (component != own)]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
 def probability_jaccard(hashes: np.ndarray, weights: np.ndarray, other: np.ndarray,
                         other_weights: np.ndarray) -> float:
     """Similarity of two weighted sets: the chance that a register of both agrees.
@@ -175,8 +210,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "node", F.xxhash64("text"))
-    bands = cut_lineage(_bands(rows))
-    members = bands.select("node", F.explode("bands").alias("band")).distinct()
+    sketched = cut_lineage(_bands(rows))
+    members = sketched.select("node", F.explode("bands").alias("band")).distinct()
 
     # Bands of two texts or more, with the members that all others are compared to.
     nearest = [F.min(F.col("node").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)).alias(f"p{i}")
@@ -184,20 +219,22 @@ def group_copies(docs: DataFrame) -> DataFrame:
     shared = cut_lineage(members.groupBy("band").agg(F.count("*").alias("n"), *nearest)
                          .where("n > 1"))
     crowded = cut_lineage(members.join(broadcast_if_small(shared), "band"))
-    known = crowded.groupBy("node").agg(F.sum("n").alias("known"))
-    hubs = crowded.join(known, "node").groupBy("band").agg(
-        F.max(F.struct("known", "node"))["node"].alias("hub"))
+    company = crowded.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = crowded.join(company, "node").groupBy("band").agg(
+        F.max(F.struct("company", "node"))["node"].alias("hub"))
     pivots = F.array("hub", *[f"p{i}" for i in range(len(PIVOTS))])
     tried = (crowded.join(broadcast_if_small(hubs), "band")
              .select("node", F.explode(F.array_distinct(pivots)).alias("pivot"))
              .where("node != pivot")
              .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
              .distinct())
-    links = cut_lineage(_verified(tried, rows))
+    tried = cut_lineage(tried)
+    known = _weighed(crowded.select("node").distinct(), rows)
+    links = cut_lineage(_verified(tried, known))
     groups = components(links)
 
     def grouped(groups: DataFrame) -> DataFrame:
-        placed = rows.select("doc_id", "node").join(groups, "node", "left").select(
+        placed = sketched.select("doc_id", "node").join(groups, "node", "left").select(
             "doc_id", "node", F.coalesce("component", "node").alias("component"))
         least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
         return placed.join(least, "component").select("doc_id", "node", "class_id")
@@ -208,17 +245,22 @@ def group_copies(docs: DataFrame) -> DataFrame:
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     split = sizes.groupBy("band").agg(
         F.max(F.struct("size", "component"))["component"].alias("main"),
-        F.count("*").alias("parts")).where("parts > 1")
+        F.sum("size").alias("size"), F.count("*").alias("parts")).where("parts > 1")
     apart = cut_lineage(placed.join(split, "band"))
     if apart.isEmpty():
         return grouped(groups)
-    rest = apart.where("component != main").select(
-        "band", F.col("node").alias("b"), F.col("component").alias("other"))
-    missed = (apart.withColumnRenamed("node", "a").join(rest, "band")
-              .where("component != other")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(tried, ["a", "b"], "left_anti"))
-    return grouped(components(links.union(_verified(missed, rows))))
+    # Crowded bands are cut into blocks; every block of marked rows meets every other block.
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    each, own = F.sequence(F.lit(0), blocks - 1), F.pmod(F.xxhash64("node"), blocks).cast("int")
+    cut = apart.select("band", "node", "component", "main", each.alias("each"), own.alias("own"))
+    marked = cut.where("component != main").select(
+        "band", "node", "component", F.col("own").alias("i"), F.explode("each").alias("j"),
+        F.lit(True).alias("marked"))
+    others = cut.select("band", "node", "component", F.explode("each").alias("i"),
+                        F.col("own").alias("j"), F.lit(False).alias("marked"))
+    missed = (marked.union(others).join(known, "node").groupBy("band", "i", "j")
+              .applyInPandas(_links_across, "a bigint, b bigint"))
+    return grouped(components(links.union(missed)))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:

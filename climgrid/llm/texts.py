@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from climgrid.session import require_checkpoint_dir
 
 # Characters of text that one task turns into Python objects at a time.
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 1_000_000
 
 # Largest table, in bytes of its rows as JSON, that is sent whole to every task.
 BROADCAST_BYTES = 32_000_000
