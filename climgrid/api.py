@@ -11,8 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from climgrid.operators import extraction
+from climgrid.operators.targets import box_windows, snap_points
 
 REQUEST_SCHEMA = ("request_id long, kind string, uri string, box_id long, point_id long, "
                   "days array<double>")
@@ -43,25 +45,47 @@ def _site(cells: DataFrame, point: Sequence[float]) -> DataFrame:
                                               "point_id long, lon double, lat double")
 
 
+def _narrowed(cells: DataFrame, uri: str, days: Sequence[float], place: DataFrame,
+              what: Sequence[float]) -> DataFrame:
+    """The file's cells on the requested days, by filters that reach the scan.
+
+    Raises for a place off the grid and for a file without stored cells.
+    """
+    if not place.first()["valid"]:
+        raise ValueError(f"not on the grid: {tuple(what)}")
+    stored = cells.where(F.col("uri") == _check_uri(uri))
+    if stored.isEmpty():
+        raise LookupError(f"no stored cells of {uri}")
+    return stored.where(F.col("day").isin([int(d) for d in days]))
+
+
 def rasters(cells: DataFrame, uri: str, extent: Sequence[float], days: Sequence[float]) -> DataFrame:
     """Masked north-up tiles of a box on each listed day, with time keys."""
+    box = _box(cells, extent)
+    cells = _narrowed(cells, uri, days, box_windows(box), extent)
     return extraction.box_tiles(_request(cells, "box", uri, days, box=True),
-                                _box(cells, extent), cells)
+                                box, cells)
 
 
 def samples(cells: DataFrame, uri: str, point: Sequence[float], days: Sequence[float]) -> DataFrame:
     """The nearest cell's value on each listed day, raw and masked."""
+    site = _site(cells, point)
+    cells = _narrowed(cells, uri, days, snap_points(site), point)
     return extraction.point_series(_request(cells, "point", uri, days, point=True),
-                                   _site(cells, point), cells)
+                                   site, cells)
 
 
 def raster(cells: DataFrame, uri: str, extent: Sequence[float], day: float) -> DataFrame:
     """One matrix of unmasked values of a box on one day, north row first."""
+    box = _box(cells, extent)
+    cells = _narrowed(cells, uri, [day], box_windows(box), extent)
     return extraction.day_slices(_request(cells, "slice", uri, [day], box=True),
-                                 _box(cells, extent), cells)
+                                 box, cells)
 
 
 def display_raster(cells: DataFrame, uri: str, extent: Sequence[float], day: float) -> DataFrame:
     """One masked north-up tile of a box on one day, grown to power-of-two sides."""
+    box = _box(cells, extent)
+    cells = _narrowed(cells, uri, [day], box_windows(box), extent)
     return extraction.display_tiles(_request(cells, "display", uri, [day], box=True),
-                                    _box(cells, extent), cells)
+                                    box, cells)

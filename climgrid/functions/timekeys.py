@@ -64,3 +64,8 @@ def with_time_key(df, uri="uri", day="day", year=None):
         "instant": instant(F.col("year"), day),
         "ts": timestamp(F.col("year"), day),
     })
+
+
+def file_date(uri="uri", day="day") -> Column:
+    """Calendar date of a file's day, whatever the session's time zone; NULL without a year."""
+    return F.date_add(F.make_date(uri_year(uri), F.lit(1), F.lit(1)), F.col(day))

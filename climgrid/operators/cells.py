@@ -26,8 +26,9 @@ CELL_KEY = ("uri", "variable", "day", "y", "x")
 # Side of the square bins used to turn window containment into an equi-join.
 BIN = 32
 
-# Largest lookup table (windows, bins or snapped sites) sent whole to every task.
-BROADCAST_ROWS = 2_000_000
+# Largest lookup table (windows, bins or snapped sites) sent whole to every task,
+# in bytes of its rows as JSON.
+BROADCAST_BYTES = 64_000_000
 
 
 def current_cells(cells: DataFrame, cluster_by: Sequence[str] | None = None,
@@ -50,10 +51,6 @@ def with_value(cells: DataFrame) -> DataFrame:
     return cells.withColumn("value", masked("raw", "fill_value"))
 
 
-
-
-
-
 def window_bins(windows: DataFrame, bin_size: int = BIN) -> DataFrame:
     """Explode each window into the coarse bins ``(bx, by)`` it touches."""
     return (windows
@@ -63,13 +60,14 @@ def window_bins(windows: DataFrame, bin_size: int = BIN) -> DataFrame:
                                                   F.floor(F.col("y1") / bin_size).cast("int")))))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows measure at most ``max_bytes``.
 
-    The count runs on the small table only.  Above the bound the table is
+    Measuring runs on the small table only.  Above the bound the table is
     joined by shuffle, and adaptive execution splits skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = (),
@@ -83,9 +81,7 @@ def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = ()
     exactly one bin, so no row is repeated.  The bin side bounds how many bin
     rows a window makes (at most 45 x 23 for the whole grid at 32).
     """
-    binned = window_bins(windows, bin_size)
-    if binned.count() <= BROADCAST_ROWS:
-        binned = F.broadcast(binned)
+    binned = small_side(window_bins(windows, bin_size))
     keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
                                "by": F.floor(F.col("y") / bin_size).cast("int")})
     joined = keyed.join(binned, [*on, "bx", "by"])
@@ -94,6 +90,24 @@ def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = ()
     return joined.where(inside).drop("bx", "by")
 
 
+def inside_requested_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str],
+                             bin_size: int = BIN) -> DataFrame:
+    """Raw cells inside at least one of ``windows`` with the same ``on`` columns.
+
+    A semi-join on the cell's bin with the exact window test.  It touches key
+    columns only, so it may run before deduplication; while the windows fit a
+    broadcast, no other cell is ever shuffled.
+    """
+    edges = ("x0", "x1", "y0", "y1")
+    binned = small_side(window_bins(windows.select(*on, *edges).distinct(), bin_size))
+    wanted = binned.select(*[F.col(c).alias(f"_{c}") for c in (*on, *edges, "bx", "by")])
+    match = ((F.floor(F.col("x") / bin_size) == F.col("_bx"))
+             & (F.floor(F.col("y") / bin_size) == F.col("_by"))
+             & F.col("x").between(F.col("_x0"), F.col("_x1"))
+             & F.col("y").between(F.col("_y0"), F.col("_y1")))
+    for name in on:
+        match &= F.col(name) == F.col(f"_{name}")
+    return cells.join(wanted, match, "left_semi")
 
 
 def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN) -> DataFrame:
@@ -101,7 +115,7 @@ def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN)
 
     Narrows the cells before they are deduplicated, so the shuffle only carries
     cells some window asks for.  The bin table is broadcast when its size is
-    within :data:`BROADCAST_ROWS`.
+    within :data:`BROADCAST_BYTES`.
     """
     pairs = window_bins(windows.select("x0", "x1", "y0", "y1").distinct(), bin_size)
     # A window that covers its whole bin admits every cell of it unchecked, so
@@ -112,8 +126,7 @@ def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN)
     bins = pairs.groupBy("bx", "by").agg(
         F.max(covers).alias("_full"),
         F.collect_list(F.when(~covers, F.struct("x0", "x1", "y0", "y1"))).alias("_w"))
-    if pairs.count() <= BROADCAST_ROWS:
-        bins = F.broadcast(bins)
+    bins = small_side(bins)
     keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
                                "by": F.floor(F.col("y") / bin_size).cast("int")})
     hit = F.col("_full") | F.exists("_w", lambda w: F.col("x").between(w["x0"], w["x1"])

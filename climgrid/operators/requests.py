@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from climgrid.functions.grid import GRID, GridSpec
 from climgrid.operators.catalog import select_variable
-from climgrid.operators.cells import clip_to_windows, current_cells
+from climgrid.operators.cells import (clip_to_windows, current_cells, inside_requested_windows,
+                                      small_side)
 from climgrid.operators.targets import box_windows, snap_points
 
 BOX_KINDS = ("box", "slice", "display")
@@ -95,13 +96,13 @@ def request_cells(cells: DataFrame, day_windows: DataFrame) -> DataFrame:
     """Current cells of each request's file inside its window on each of its days.
 
     ``day_windows`` holds ``uri, day, x0, x1, y0, y1`` and request columns.
-    Raw cells are first cut to the requested ``(uri, day)`` pairs; that
-    filter touches key columns only, so it commutes with deduplication and
-    keeps the deduplication shuffle to the cells requests can use.
+    Raw cells are first cut to the requested days and windows; that filter
+    touches key columns only, so it commutes with deduplication and keeps the
+    deduplication shuffle to the cells requests can use.
     """
-    wanted = day_windows.select("uri", "day").distinct()
-    narrowed = cells.join(wanted, ["uri", "day"], "left_semi")
-    return clip_to_windows(current_cells(narrowed), day_windows, on=["uri", "day"])
+    on = ["uri", "day"]
+    narrowed = inside_requested_windows(cells, day_windows, on)
+    return clip_to_windows(current_cells(narrowed), day_windows, on=on)
 
 
 def read_cells(requests: DataFrame, boxes: DataFrame, sites: DataFrame, cells: DataFrame,
@@ -117,7 +118,7 @@ def read_cells(requests: DataFrame, boxes: DataFrame, sites: DataFrame, cells: D
 def request_day_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Each request's file cut to its listed days, over the whole grid."""
     days = request_days(requests).select("request_id", "seq", "uri", "day")
-    wanted = days.select("uri", "day").distinct()
+    wanted = small_side(days.select("uri", "day").distinct())
     current = current_cells(cells.join(wanted, ["uri", "day"], "left_semi"))
     return (current.join(days, ["uri", "day"])
             .select("request_id", "seq", "day", "variable", "y", "x", "raw"))

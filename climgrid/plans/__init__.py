@@ -9,10 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climgrid.plans import (catalog, extraction, indices, quality, rasters, regional,
+from climgrid.plans import (archives, catalog, extraction, indices, quality, rasters, regional,
                             streams)
 
-MODULES = (catalog, extraction, quality, regional, indices, rasters, streams)
+MODULES = (archives, catalog, extraction, quality, regional, indices, rasters, streams)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -1,0 +1,119 @@
+"""Read places and days from whole NetCDF classic files held as bytes.
+
+A task decodes the files it gets into rows of the grid, one latitude each.
+Requests are joined to the rows they cover, so a file is decoded once however
+many requests it serves, and no request carries a file's bytes.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from climgrid.functions.grid import GRID, GridSpec
+from climgrid.functions.timekeys import with_time_key
+from climgrid.functions.values import KNOWN_VARIABLES, masked
+from climgrid.operators.cells import small_side
+from climgrid.operators.targets import box_windows, snap_points
+from climgrid.sources.netcdf import parse_header
+
+WINDOW = ("x0", "x1", "y0", "y1")
+
+
+class _Bytes:
+    """A file's bytes, read like an open file."""
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    def read_at(self, size: int, start: int) -> bytes:
+        return self.content[start:start + size]
+
+
+def data_variable(content: bytes) -> dict | None:
+    """The file's first known variable; None for other formats and truncated files."""
+    try:
+        variables = parse_header(_Bytes(content))
+    except (ValueError, KeyError):
+        return None
+    for v in variables:
+        v["dtype"] = np.dtype(v["np_dtype"])
+        step = math.prod(v["shape"][1:]) * v["dtype"].itemsize
+        v["stride"] = v["record_size"] if v["is_record"] else step
+        steps = v["shape"][0] if v["shape"] else 1
+        if steps and v["begin"] + (steps - 1) * v["stride"] + step > len(content):
+            return None
+    return next((v for v in variables if v["name"] in KNOWN_VARIABLES and len(v["shape"]) == 3),
+                None)
+
+
+def grid_rows(objects: DataFrame) -> DataFrame:
+    """``uri, variable, fill_value, day, y`` and the row's ``stored`` numbers as float32."""
+    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for uri, content in zip(frame["uri"], frame["content"], strict=True):
+                found = data_variable(content)
+                if found is None:
+                    continue
+                days, rows, columns = found["shape"]
+                fill = dict(found["attrs"]).get("_FillValue")
+                for day in range(days):
+                    stored = np.frombuffer(content, found["dtype"], rows * columns,
+                                           found["begin"] + day * found["stride"])
+                    yield pd.DataFrame({
+                        "uri": uri, "variable": found["name"],
+                        "fill_value": np.float32(np.nan if fill is None else fill.split(",")[0]),
+                        "has_fill": fill is not None, "day": day, "y": np.arange(rows),
+                        "stored": list(stored.astype(np.float32).reshape(rows, columns))})
+
+    rows = objects.select("uri", "content").mapInPandas(
+        decode, "uri string, variable string, fill_value float, has_fill boolean, day int, y int, "
+                "stored array<float>")
+    return rows.withColumn("fill_value", F.when(F.col("has_fill"), F.col("fill_value"))).drop(
+        "has_fill")
+
+
+def requested_windows(requests: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """Every request's window on the grid and one row per listed day; invalid places are left out."""
+    boxes = box_windows(requests.where("kind = 'box'"), grid).where("valid")
+    points = snap_points(requests.where("kind = 'point'").withColumnsRenamed(
+        {"xmin": "lon", "ymin": "lat"}), grid).where("valid")
+    places = boxes.select("read_id", "uri", "days", *WINDOW).union(
+        points.select("read_id", "uri", "days", "x", "x", "y", "y"))
+    return places.select("read_id", "uri", *WINDOW, F.posexplode("days").alias("seq", "day"))
+
+
+def _covered_rows(objects: DataFrame, requests: DataFrame, grid: GridSpec) -> DataFrame:
+    """Each grid row that a request covers, cut to the request's columns."""
+    wanted = requested_windows(requests, grid)
+    files = objects.join(small_side(wanted.select("uri").distinct()), "uri", "left_semi")
+    return (grid_rows(files).join(small_side(wanted), ["uri", "day"])
+            .where(F.col("y").between(F.col("y0"), F.col("y1")))
+            .withColumn("stored", F.slice("stored", F.col("x0") + 1, F.col("x1") - F.col("x0") + 1)))
+
+
+def scan_cells(objects: DataFrame, requests: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """One row per cell in every request's window on each of its days."""
+    cells = _covered_rows(objects, requests, grid).select(
+        "read_id", "seq", "uri", "variable", "day", "y", "x0", "fill_value",
+        F.posexplode("stored").alias("at", "raw"))
+    return cells.select("read_id", "seq", "uri", "variable", "day", "y",
+                        (F.col("x0") + F.col("at")).alias("x"), "raw", "fill_value",
+                        masked("raw", "fill_value").alias("value"))
+
+
+def extract(objects: DataFrame, requests: DataFrame, grid: GridSpec = GRID) -> DataFrame:
+    """One north-up raster per request and day, stored and masked, with its time key."""
+    keys = ("read_id", "seq", "uri", "variable", "day", *WINDOW)
+    tiles = _covered_rows(objects, requests, grid).groupBy(*keys).agg(
+        F.first("fill_value").alias("fill_value"),
+        F.array_sort(F.collect_list(F.struct((-F.col("y")).alias("north"), "stored"))).alias("rows"))
+    tiles = with_time_key(tiles.withColumn("raw_pixels", F.flatten(F.col("rows")["stored"])))
+    pixels = F.transform("raw_pixels", lambda v: F.when(
+        F.col("fill_value").isNull() | (v != F.col("fill_value")), v))
+    return tiles.select(*keys, "instant", "ts", "raw_pixels", pixels.alias("pixels"))

@@ -24,15 +24,20 @@ STATUS = "status"
 QUARANTINE = "quarantine"
 
 
-def _next_batch(requests: DataFrame, after, batch_size: int):
-    pending = requests if after is None else requests.where(F.col("submitted_at") > F.lit(after))
-    firsts = (pending.select("submitted_at").distinct()
-              .orderBy("submitted_at").limit(batch_size)
-              .agg(F.max("submitted_at").alias("bound")).collect())
-    bound = firsts[0]["bound"] if firsts else None
-    if bound is None:
-        return None
-    return pending.where(F.col("submitted_at") <= F.lit(bound))
+def _next_batch(requests: DataFrame, done: DataFrame | None, after, batch_size: int):
+    """Requests not taken yet, up to ``batch_size`` submission times; None if there are none.
+
+    A request may arrive with the time of the last run's newest one, so that
+    time is looked at again, without the requests already taken.
+    """
+    pending = requests
+    if after is not None:
+        taken = done.where(F.col("submitted_at") == F.lit(after)).select("request_id")
+        pending = requests.where(F.col("submitted_at") >= F.lit(after)).join(
+            taken, "request_id", "left_anti")
+    bound = (pending.select("submitted_at").distinct().orderBy("submitted_at").limit(batch_size)
+             .agg(F.max("submitted_at")).first()[0])
+    return None if bound is None else pending.where(F.col("submitted_at") <= F.lit(bound))
 
 
 def _outputs(accepted: DataFrame, boxes: DataFrame, sites: DataFrame,
@@ -57,7 +62,7 @@ def run_request_batches(spark: SparkSession, store: str, requests: DataFrame,
         if done is not None:
             top = done.agg(F.max("submitted_at"), F.max("batch")).first()
             after, last = top[0], top[1]
-        batch = _next_batch(requests, after, batch_size)
+        batch = _next_batch(requests, done, after, batch_size)
         if batch is None:
             break
         batch_id, attempt = last + 1, "a" + uuid.uuid4().hex
