@@ -111,28 +111,26 @@ def inside_requested_windows(cells: DataFrame, windows: DataFrame, on: Sequence[
 
 
 def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN) -> DataFrame:
-    """Raw cells that lie in at least one window: a semi-join on bins.
+    """Raw cells that lie in at least one window.
 
     Narrows the cells before they are deduplicated, so the shuffle only carries
-    cells some window asks for.  The bin table is broadcast when its size is
-    within :data:`BROADCAST_BYTES`.
+    cells some window asks for.  All windows together make one bit per cell of
+    the grid: a row of the lookup holds ``bin_size`` (at most 62) neighbouring
+    columns of one latitude.  Its size follows the grid, not the windows.
     """
-    pairs = window_bins(windows.select("x0", "x1", "y0", "y1").distinct(), bin_size)
-    # A window that covers its whole bin admits every cell of it unchecked, so
-    # each bin keeps only the windows whose edges cross it.
-    left, bottom = F.col("bx") * bin_size, F.col("by") * bin_size
-    covers = ((F.col("x0") <= left) & (F.col("x1") >= left + bin_size - 1)
-              & (F.col("y0") <= bottom) & (F.col("y1") >= bottom + bin_size - 1))
-    bins = pairs.groupBy("bx", "by").agg(
-        F.max(covers).alias("_full"),
-        F.collect_list(F.when(~covers, F.struct("x0", "x1", "y0", "y1"))).alias("_w"))
-    bins = small_side(bins)
-    keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
-                               "by": F.floor(F.col("y") / bin_size).cast("int")})
-    hit = F.col("_full") | F.exists("_w", lambda w: F.col("x").between(w["x0"], w["x1"])
-                                    & F.col("y").between(w["y0"], w["y1"]))
-    return (keyed.join(bins, ["bx", "by"])
-            .where(hit).drop("bx", "by", "_w", "_full"))
+    bins = (windows.select("x0", "x1", "y0", "y1").distinct()
+            .withColumn("bx", F.explode(F.sequence(F.floor(F.col("x0") / bin_size).cast("int"),
+                                                   F.floor(F.col("x1") / bin_size).cast("int")))))
+    left = F.greatest(F.col("x0") - F.col("bx") * bin_size, F.lit(0))
+    right = F.least(F.col("x1") - F.col("bx") * bin_size, F.lit(bin_size - 1))
+    columns = F.expr("shiftleft(1L, right + 1) - shiftleft(1L, left)")
+    masks = (bins.withColumns({"left": left, "right": right})
+             .select("bx", F.explode(F.sequence("y0", "y1")).alias("y"), columns.alias("columns"))
+             .groupBy("bx", "y").agg(F.bit_or("columns").alias("columns")))
+    wanted = small_side(masks).select(F.col("bx").alias("_bx"), F.col("y").alias("_y"), "columns")
+    bit = F.expr(f"shiftright(columns, pmod(x, {int(bin_size)})) & 1L")
+    return cells.join(wanted, (F.floor(F.col("x") / bin_size) == F.col("_bx"))
+                      & (F.col("y") == F.col("_y")) & (bit == 1), "left_semi")
 
 
 def at_any_point(cells: DataFrame, points: DataFrame) -> DataFrame:

@@ -90,17 +90,24 @@ def day_runs(current: DataFrame, condition: Column) -> DataFrame:
 
 
 def _longest_run(current: DataFrame, condition: Column, names: tuple[str, str, str]) -> DataFrame:
-    runs = day_runs(current, condition)
-    best = (runs.groupBy(*PER_FILE_CELL)
-            .agg(F.max(F.struct("n", (-F.col("start")).alias("neg_start"))).alias("b"),
-                 F.sum("n").cast("int").alias("n_total")))
-    every = current.select(*PER_FILE_CELL).distinct()
+    """Every cell with its longest run of days meeting ``condition``, the earliest if tied.
+
+    Days that don't qualify are numbered apart and make groups without days, so
+    a cell without any run keeps its row and the cells are read only once.
+    """
+    hit = F.coalesce(condition, F.lit(False))
+    order = Window.partitionBy(*PER_FILE_CELL, "_hit").orderBy("day")
+    runs = (current.withColumn("_hit", hit)
+            .withColumn("_run", F.when(F.col("_hit"), F.col("day") - F.row_number().over(order)))
+            .groupBy(*PER_FILE_CELL, "_run")
+            .agg(F.count(F.when(F.col("_hit"), 1)).cast("int").alias("n"),
+                 F.min(F.when(F.col("_hit"), F.col("day"))).alias("start")))
     longest, start, total = names
-    return (every.join(best, list(PER_FILE_CELL), "left")
-            .select(*PER_FILE_CELL,
-                    F.coalesce(F.col("b.n"), F.lit(0)).alias(longest),
-                    (-F.col("b.neg_start")).alias(start),
-                    F.coalesce("n_total", F.lit(0)).alias(total)))
+    return (runs.groupBy(*PER_FILE_CELL)
+            .agg(F.max(F.struct("n", (-F.col("start")).alias("neg_start"))).alias("b"),
+                 F.sum("n").cast("int").alias(total))
+            .select(*PER_FILE_CELL, F.col("b.n").alias(longest),
+                    (-F.col("b.neg_start")).alias(start), total))
 
 
 def longest_hot_spell(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:

@@ -11,6 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from climgrid.operators.cells import CELL_KEY
 
 
 def _exists(df: DataFrame, path: str) -> bool:
@@ -32,17 +35,6 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
     writer.parquet(path)
 
 
-def write_tiles(tiles: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Tiles as a table partitioned by variable."""
-    append_new_rows(tiles, path, key, ("variable",))
-
-
-def write_cells(cells: DataFrame, path: str) -> None:
-    """Ingested cells as a table partitioned by variable and year."""
-    append_new_rows(cells, path, ("uri", "variable", "day", "y", "x", "loaded_at"),
-                    ("variable", "year"))
-
-
 def ingest_into(cells: DataFrame, variables: DataFrame, table: str, quarantine: str) -> None:
     """Ingest stored cells: accepted current cells to ``table``, rejects to ``quarantine``.
 
@@ -53,7 +45,7 @@ def ingest_into(cells: DataFrame, variables: DataFrame, table: str, quarantine:
     from climgrid.operators.quality import checked_current_cells
 
     checked = checked_current_cells(cells, variables).cache()
-    key = ("uri", "variable", "day", "y", "x", "loaded_at")
+    key = ("uri", "variable", "day", "y", "x", "loaded_at", "raw")
     accepted = checked.where("reason IS NULL").select(
         "uri", "variable", "day", "y", "x", "raw", "fill_value", "value", "year", "loaded_at")
     append_new_rows(accepted, table, key, ("variable", "year"))
@@ -63,6 +55,21 @@ def ingest_into(cells: DataFrame, variables: DataFrame, table: str, quarantine:
     checked.unpersist()
 
 
+def read_ingested(spark, table: str, quarantine: str) -> DataFrame:
+    """One row per cell whose latest delivery was accepted.
+
+    Both tables keep every delivery they were given.  A newer one replaces an
+    older one here, and a cell that is later rejected disappears.
+    """
+    accepted = spark.read.parquet(table).withColumn("reason", F.lit(None).cast("string"))
+    every = accepted.unionByName(spark.read.parquet(quarantine), allowMissingColumns=True)
+    values = [c for c in accepted.columns if c not in CELL_KEY]
+    first = ("loaded_at", "raw", "fill_value")
+    latest = F.max(F.struct(*first, *[c for c in values if c not in first])).alias("latest")
+    return (every.groupBy(*CELL_KEY).agg(latest).where("latest.reason IS NULL")
+            .select(*CELL_KEY, *[F.col("latest")[c].alias(c) for c in values if c != "reason"]))
+
+
 def merge_cells(batch: DataFrame, table: str) -> None:
     """Merge delivered cells into the versioned cell table at ``table``, in place.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("nc_files", "nc_variables", "cell_values", "area_boxes", "sites",
-          "extract_requests", "run_cells", "nc_objects", "file_requests")
+          "extract_requests", "run_cells", "nc_objects", "file_requests", "zone_cells")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("nc_files", "nc_variables", "cell_values", "area_boxes", "sites",
-          "extract_requests")
+          "extract_requests", "run_cells", "zone_cells")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,8 @@ from climgrid.functions.grid import with_snap, with_window, with_wrapped_window
 from climgrid.functions.timekeys import with_time_key
 from climgrid.functions.values import masked
 from climgrid.operators import zones
+from climgrid.operators.cells import inside_any_window
+from climgrid.operators.indices import consecutive_dry_days
 from climgrid.operators.tiles import flip_rows, resample_pow2, with_pow2_size
 from climgrid.sources import tables as t
 
@@ -167,3 +169,45 @@ def test_ingest_rerun_gives_the_same_tables(spark, tmp_path, small_folder):
     sinks.ingest_into(cells, variables, table, bad)
     assert (spark.read.parquet(table).count(), spark.read.parquet(bad).count()) == (n, m)
     assert n > 0 and m > 0
+
+
+def test_redelivered_cells_replace_what_was_ingested(spark, tmp_path):
+    uri = "/made/up/tasmax_2050.nc"
+    variables = spark.createDataFrame(
+        [(1, uri, 0, "tasmax", "float", ["time", "lat", "lon"], [365, 720, 1440], [])],
+        "var_id long, uri string, ordinal int, name string, dtype string, dims array<string>, "
+        "shape array<int>, attrs array<struct<name: string, value: string>>")
+
+    def delivered(hours, *rows):
+        at = T0 + dt.timedelta(hours=hours)
+        return spark.createDataFrame(
+            [(uri, "tasmax", 0, 5, x, float(raw), 1e20, at) for x, raw in rows], CELLS)
+
+    first = delivered(0, (1, 280), (2, 281), (3, 282))
+    second = first.union(delivered(0, (2, 299))).union(delivered(1, (1, 290), (3, -5)))
+    table, bad = str(tmp_path / "ingested"), str(tmp_path / "rejected")
+    sinks.ingest_into(first, variables, table, bad)
+    sinks.ingest_into(second, variables, table, bad)
+    found = {r["x"]: r["raw"] for r in sinks.read_ingested(spark, table, bad).collect()}
+    rejected = {r["x"] for r in spark.read.parquet(bad).collect()}
+    assert found == {x: raw for x, raw in ((1, 290.0), (2, 299.0), (3, -5.0)) if x not in rejected}
+
+
+def test_longest_dry_run_is_the_first_of_equals(spark):
+    wet, dry = 1e-3, 1e-7  # kg per square metre and second
+    days = {0: dry, 1: dry, 2: wet, 3: dry, 4: dry, 5: 1e20, 6: dry}
+    rows = [("pr_2050.nc", "pr", d, 1, 1, v, 1e20, T0) for d, v in days.items()]
+    rows += [("pr_2050.nc", "pr", d, 1, 2, wet, 1e20, T0) for d in (0, 1)]
+    found = consecutive_dry_days(spark.createDataFrame(rows, CELLS)).collect()
+    assert {(r["x"], r["max_dry_run"], r["start_day"], r["n_dry"]) for r in found} == {
+        (1, 2, 0, 5), (2, 0, None, 0)}
+
+
+def test_window_masks_admit_exactly_the_cells_of_some_window(spark):
+    windows = [(0, 0, 0, 0), (30, 33, 2, 3), (64, 127, 4, 4), (95, 95, 1, 5)]
+    cells = spark.range(160).selectExpr("CAST(id AS INT) AS x", "explode(sequence(0, 6)) AS y")
+    found = inside_any_window(cells, spark.createDataFrame(
+        windows, "x0 int, x1 int, y0 int, y1 int")).collect()
+    assert sorted((r["x"], r["y"]) for r in found) == sorted(
+        (x, y) for x in range(160) for y in range(7)
+        if any(a <= x <= b and c <= y <= d for a, b, c, d in windows))
