@@ -6,9 +6,9 @@ proportion to their counts.  So the model covers an unbounded vocabulary
 while its parameters stay few: the log probability of a text is its unigram
 score plus what the states know about the sequence of symbols.
 
-Training starts from a fit to a bounded sample.  Every Baum-Welch iteration
-then adds up the expected counts of all training texts across partitions.
-Scores come from the scaled forward recursion over whole texts and are exact.
+Training starts from the corpus-wide shares of all symbols.  Every Baum-Welch
+iteration adds up the expected counts of all training texts across partitions.
+Texts are trained on and scored whole, however long they are.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from climgrid.llm.texts import chunks, cut_lineage, row_identity
 
 STATES = 8
-ITERATIONS = 2
+ITERATIONS = 14
 
 # Words with symbols of their own, and shared symbols for all others.
 OWN_SYMBOLS = 4096
@@ -38,18 +38,16 @@ END = SYMBOLS - 1
 FREQUENT = 1 / 100_000
 FREQUENT_BYTES = 64
 
-# Texts and tokens of the sample that the first parameters are fitted to.
-START_TEXTS = 400
-START_TOKENS = 200_000
-START_ITERATIONS = 12
-
-# Tokens after which training starts a new sequence; scoring never does.
-TRAINED_LENGTH = 256
-
 SMOOTHING = 0.1
 
 # Encoded symbols, two bytes each, that one task unfolds at a time.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 16_000_000
+
+# Symbols whose state probabilities training holds at a time, whatever a text's length.
+HELD_SYMBOLS = 100_000
+
+# Positions after which the recursions of training are scaled again.
+SCALED_EVERY = 8
 
 
 class Model(NamedTuple):
@@ -75,9 +73,11 @@ def _steps(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     order = np.argsort(-lengths, kind="stable")
     sizes = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-    flat = np.concatenate([texts[i] for i in order]) if len(texts) else np.zeros(0, np.int64)
-    at = np.concatenate([np.arange(n) for n in lengths[order]]) if len(texts) else flat
-    return order, flat[np.argsort(at, kind="stable")], sizes
+    starts = np.cumsum(sizes) - sizes
+    symbols = np.empty(lengths.sum(), np.int64)
+    for rank, i in enumerate(order):
+        symbols[starts[:lengths[i]] + rank] = texts[i]
+    return order, symbols, sizes
 
 
 def log_likelihoods(model: Model, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -97,27 +97,74 @@ def log_likelihoods(model: Model, texts: Sequence[np.ndarray]) -> np.ndarray:
     return out
 
 
-def expected_counts(model: Model, texts: Sequence[np.ndarray]) -> Model:
-    """Expected uses of every first state, move and emission (one Baum-Welch pass)."""
+def _forward(model: Model, emits: np.ndarray, sizes: np.ndarray, alpha: np.ndarray | None,
+             kept: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Fill ``kept`` with the forward recursion from ``alpha`` on; returns its last position."""
+    at = 0
+    for step, size in enumerate(sizes.tolist()):
+        now = kept[at:at + size]
+        if alpha is None:
+            now[:] = model.first
+        else:
+            np.matmul(alpha[:size], model.moves, out=now)
+        now *= emits[at:at + size]
+        if step % SCALED_EVERY == 0:
+            scale = scales[at:at + size] = now @ np.ones(STATES)
+            now /= scale[:, None]
+        alpha, at = now, at + size
+    return alpha
+
+
+def expected_counts(model: Model, texts: Sequence[np.ndarray], held: int = HELD_SYMBOLS) -> Model:
+    """Expected uses of every first state, move and emission (one Baum-Welch pass).
+
+    Texts count whole.  Positions are held in spans of about ``held`` symbols:
+    the first pass keeps the forward state between spans, the second goes back
+    over them from the last one.
+    """
     _, symbols, sizes = _steps(texts)
-    emits = np.ascontiguousarray(model.emits.T)[symbols]
     ends = np.cumsum(sizes)
-    forward, scales = np.empty_like(emits), np.empty(len(emits))
-    for step, (a, b) in enumerate(zip(ends - sizes, ends, strict=True)):
-        alpha = emits[a:b] * (forward[a - sizes[step - 1]:][:b - a] @ model.moves if step
-                              else model.first)
-        scales[a:b] = alpha.sum(axis=1)
-        forward[a:b] = alpha / scales[a:b, None]
-    backward, moves = np.ones_like(emits), np.zeros_like(model.moves)
-    for step in range(len(sizes) - 1, 0, -1):
-        a, b = ends[step] - sizes[step], ends[step]
-        ahead = emits[a:b] * backward[a:b] / scales[a:b, None]
-        before = slice(a - sizes[step - 1], a - sizes[step - 1] + b - a)
-        backward[before] = ahead @ model.moves.T
-        moves += forward[before].T @ ahead
-    states = forward * backward
-    uses = np.stack([np.bincount(symbols, states[:, k], SYMBOLS) for k in range(STATES)])
-    return Model(states[:sizes[0]].sum(axis=0), moves * model.moves, uses)
+    # A symbol's probabilities matter only relative to each other here.
+    table = np.ascontiguousarray((model.emits / model.emits.max(axis=0)).T)
+    cuts = np.flatnonzero(np.diff((ends - 1) // held, prepend=-1)).tolist()
+    spans = [(i, j, int(ends[i] - sizes[i]), int(ends[j - 1]))
+             for i, j in zip(cuts, [*cuts[1:], len(sizes)], strict=True)]
+    entered: list[np.ndarray | None] = [None]
+    for i, j, a, b in spans[:-1]:
+        entered.append(_forward(model, table.take(symbols[a:b], axis=0), sizes[i:j], entered[-1],
+                                np.empty((b - a, STATES)), np.empty(b - a)).copy())
+
+    first, moves = np.zeros(STATES), np.zeros((STATES, STATES))
+    uses = np.zeros(SYMBOLS * STATES)
+    after = np.ones((0, STATES))  # what follows the span, for the texts that go on
+    for (i, j, a, b), alpha in zip(reversed(spans), reversed(entered), strict=True):
+        ahead = table.take(symbols[a:b], axis=0)
+        forward, scales, backward = np.empty_like(ahead), np.ones(b - a), np.ones_like(ahead)
+        _forward(model, ahead, sizes[i:j], alpha, forward, scales)
+        at = b - a
+        for step in range(j - 1, i - 1, -1):
+            at -= sizes[step]
+            now = backward[at:at + sizes[step]]
+            if len(after):
+                np.matmul(after, model.moves.T, out=now[:len(after)])
+                if step % SCALED_EVERY == 0:
+                    now /= (now @ np.ones(STATES))[:, None]
+            after = ahead[at:at + sizes[step]]
+            after *= now
+        backward *= forward
+        total = backward @ np.ones(STATES)
+        backward /= total[:, None]
+        places = symbols[a:b, None] * STATES + np.arange(STATES)
+        uses += np.bincount(places.ravel(), backward.ravel(), len(uses))
+        if alpha is None:
+            first = backward[:sizes[0]].sum(axis=0)
+            alpha = np.zeros((sizes[0], STATES))
+        # Each symbol's previous one lies as many places before it as texts had that one.
+        ahead /= (total * scales)[:, None]
+        moves += alpha[:sizes[i]].T @ ahead[:sizes[i]]
+        rest = np.arange(sizes[i], b - a) - np.repeat(sizes[i:j - 1], sizes[i + 1:j])
+        moves += forward.take(rest, axis=0).T @ ahead[sizes[i]:]
+    return Model(first, moves * model.moves, uses.reshape(SYMBOLS, STATES).T)
 
 
 def reestimated(counts: Model) -> Model:
@@ -129,17 +176,12 @@ def reestimated(counts: Model) -> Model:
                  emits / emits.sum(axis=1, keepdims=True))
 
 
-def starting_model(sample: Sequence[np.ndarray], shares: np.ndarray) -> Model:
-    """Parameters fitted to a sample, from slightly uneven shares of all symbols."""
+def starting_model(shares: np.ndarray) -> Model:
+    """States that tend to stay, with slightly uneven shares of all symbols."""
     random = np.random.default_rng(0)
     emits = shares * random.uniform(0.5, 1.5, (STATES, SYMBOLS))
     moves = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
-    model = Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=1, keepdims=True))
-    for _ in range(START_ITERATIONS if sample else 0):
-        counts = expected_counts(model, sample)
-        # The symbols' overall shares keep those that the sample lacks alive.
-        model = reestimated(counts._replace(emits=counts.emits + 100 * shares))
-    return model
+    return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=1, keepdims=True))
 
 
 def _tokens(text: str) -> list[bytes]:
@@ -147,10 +189,6 @@ def _tokens(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def _pieces(symbols: np.ndarray) -> list[np.ndarray]:
-    return [symbols[i:i + TRAINED_LENGTH] for i in range(0, len(symbols), TRAINED_LENGTH)]
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (UTF-8) and ``count`` over all texts, without their ends."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,12 +273,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         encode, f"key binary, doc_id {kind}, training boolean, n_tokens bigint, n_frequent bigint, "
                 "base double, symbols binary, rare array<binary>, times array<bigint>"))
 
-    sample = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in encoded.where("training")
-              .orderBy("key").select(F.substring("symbols", 1, 2 * START_TOKENS // START_TEXTS))
-              .limit(START_TEXTS).collect()]
-    model = starting_model([p for s in sample for p in _pieces(s)], shares)
-    for _ in range(ITERATIONS if n_texts else 0):
-        model = _iterated(encoded.where("training"), model)
+    model = starting_model(shares)
+    if n_texts:
+        # Every iteration reads this again, so it holds nothing else.
+        trained = cut_lineage(encoded.where("training").select("symbols"))
+        for _ in range(ITERATIONS):
+            model = _iterated(trained, model)
 
     def likelihood(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, shares = final.value
@@ -283,17 +321,14 @@ def _iterated(encoded: DataFrame, model: Model) -> Model:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for frame in chunks(frames, "symbols", CHUNK_BYTES):
-            pieces = [p for s in frame["symbols"]
-                      for p in _pieces(np.frombuffer(s, "<u2").astype(np.int64))]
-            for i in range(0, len(pieces), 1024):
-                part = expected_counts(sent.value, pieces[i:i + 1024])
-                total = part if total is None else Model(*map(np.add, total, part))
+            part = expected_counts(sent.value, [np.frombuffer(s, "<u2") for s in frame["symbols"]])
+            total = part if total is None else Model(*map(np.add, total, part))
         if total is not None:
             values = np.concatenate([x.ravel() for x in total])
             yield pd.DataFrame({"at": np.arange(len(values)), "value": values})
 
     # The parameters are few and fixed in number, whatever the corpus.
-    sums = (encoded.select("symbols").mapInPandas(count, "at int, value double")
+    sums = (encoded.mapInPandas(count, "at int, value double")
             .groupBy("at").agg(F.sum("value")).collect())
     values = np.zeros(STATES * (1 + STATES + SYMBOLS))
     for at, value in sums:
