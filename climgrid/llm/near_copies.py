@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.llm.components import components
@@ -199,15 +199,8 @@ def probability_jaccard(hashes: np.ndarray, weights: np.ndarray, other: np.ndarr
                        + (sum_y[below] + only_y) / y)).sum())
 
 
-def group_copies(docs: DataFrame) -> DataFrame:
-    """The group of near copies that every document belongs to.
-
-    ``docs`` has integer ``doc_id`` and ``text``; the result has one row per row
-    of it, with ``doc_id, node`` and ``class_id``, the smallest ``doc_id`` of the
-    group.  Texts similar by 0.8 or more are linked and links are followed, so
-    equal texts are always together.  Texts without words (or null) are grouped
-    only with equal ones.  ``node`` is a 64-bit hash of the text.
-    """
+def _placed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` (a 64-bit hash of the text) and ``component`` of every row."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "node", F.xxhash64("text"))
     sketched = cut_lineage(_bands(rows))
@@ -234,10 +227,8 @@ def group_copies(docs: DataFrame) -> DataFrame:
     groups = components(links)
 
     def grouped(groups: DataFrame) -> DataFrame:
-        placed = sketched.select("doc_id", "node").join(groups, "node", "left").select(
+        return sketched.select("doc_id", "node").join(groups, "node", "left").select(
             "doc_id", "node", F.coalesce("component", "node").alias("component"))
-        least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-        return placed.join(least, "component").select("doc_id", "node", "class_id")
 
     # Bands whose members are still apart: each member outside the largest group meets the others.
     placed = cut_lineage(crowded.select("band", "node").join(groups, "node", "left").select(
@@ -263,11 +254,34 @@ def group_copies(docs: DataFrame) -> DataFrame:
     return grouped(components(links.union(missed)))
 
 
+def group_copies(docs: DataFrame) -> DataFrame:
+    """The group of near copies that every document belongs to.
+
+    ``docs`` has integer ``doc_id`` and ``text``; the result has one row per row
+    of it, with ``doc_id, node`` and ``class_id``, the smallest ``doc_id`` of the
+    group.  Texts similar by 0.8 or more are linked and links are followed, so
+    equal texts are always together.  Texts without words (or null) are grouped
+    only with equal ones.  ``node`` is a 64-bit hash of the text.
+    """
+    placed = _placed(docs)
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return placed.join(least, "component").select("doc_id", "node", "class_id")
+
+
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is their group's smallest; all columns stay."""
-    first = group_copies(docs).where("doc_id = class_id").select(
-        F.col("doc_id").alias("first_id"), "node").distinct()
-    return (docs.select(F.struct("*").alias("row"))
-            .join(first, (F.col("row.doc_id") == F.col("first_id"))
-                  & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("node")), "left_semi")
-            .select("row.*"))
+    """Exactly one row of ``docs`` for each group of near copies; all columns stay.
+
+    It is one with the group's smallest ``doc_id``; a null id is kept only where
+    the group has no other.  Of rows that repeat both id and text any one stays.
+    """
+    def place(doc_id: Column, node: Column) -> list[Column]:
+        return [doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+                node.alias("node")]
+
+    first = (_placed(docs).groupBy("component")
+             .agg(F.min(F.struct(*place(F.col("doc_id"), F.col("node")))).alias("first"))
+             .select("first.*"))
+    keys = ["unnamed", "id", "node"]
+    return (docs.select(F.struct("*").alias("row"), *place(
+                F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))))
+            .join(first, keys, "left_semi").dropDuplicates(keys).select("row.*"))
