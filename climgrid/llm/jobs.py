@@ -23,7 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the passages of three lines that occurred before."""
+    """All documents without the passages of lines and sentences that occurred before."""
     return repeats.remove_repeated_lines(read_table(spark, folder, "documents"))
 
 

@@ -1,46 +1,91 @@
 """Remove passages of several lines that occurred before, anywhere in the corpus.
 
-Every run of three consecutive visible lines is a window, known by its hash.
-A window's first occurrence, by document id and then position, stays; the lines
-that later occurrences cover are merged and removed.  Each removed line still
-stands in an earlier place, so no line disappears from the corpus.
+Lines of more than 25 words are cut at sentence ends, and after 16 words at the
+latest; any other line is one unit.  So a repeat of whole lines with over 50
+words has at least three units, even if it is a single line.  Every run of three
+consecutive visible units is a window, known by its hash.  A window's first
+occurrence, by document id and then position, stays; the units that later
+occurrences cover are merged and removed.  Each removed unit still stands in an
+earlier place, so none disappears from the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.llm.texts import row_identity
 
-WINDOW_LINES = 3
+WINDOW_UNITS = 3
+
+# A line of more than 25 words, and its units: up to 16 words, the last of which may end a sentence.
+LONG_LINE = r"^\s*+(?:\S++\s++){25}\S"
+UNIT = r"\s*+(?:\S++(?<![.!?])\s++){0,15}\S++\s*+"
+
+
+def _units(text: Column) -> Column:
+    """Line number and text of each unit, blank lines among them."""
+    def cut(line: Column, i: Column) -> Column:
+        parts = F.when(line.rlike(LONG_LINE), F.regexp_extract_all(line, F.lit(UNIT), F.lit(0))
+                       ).otherwise(F.array(line))
+        return F.transform(parts, lambda part: F.struct(i.alias("line"), part.alias("text")))
+
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), cut))
+
+
+def _visible(units: Column) -> Column:
+    """Number and trimmed text of each unit that isn't blank."""
+    numbered = F.transform(units, lambda unit, i: F.struct(
+        i.alias("i"), F.btrim(unit["text"], F.lit(" \t\r")).alias("text")))
+    return F.filter(numbered, lambda x: x["text"] != "")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once even if lambdas inside refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without(text: Column, ranks: Column) -> Column:
+    """``text`` without its visible units of these ``ranks``, and ``n_lines`` that lost some."""
+    def joined(kept: Column) -> Column:
+        # A line without any unit left goes with its line end.
+        return F.array_join(F.transform(kept, lambda unit, j: F.concat(
+            F.when((j > 0) & (unit["line"] != F.get(kept, j - 1)["line"]), "\n").otherwise(""),
+            unit["text"])), "")
+
+    def cut(units: Column, gone: Column) -> Column:
+        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(units) - 1), gone),
+                           lambda i: F.get(units, i))
+        lines = F.array_distinct(F.transform(gone, lambda i: F.get(units, i)["line"]))
+        return F.struct(_once(kept, joined).alias("text"), F.size(lines).alias("n_lines"))
 
+    def removed(units: Column) -> Column:
+        gone = _once(_visible(units)["i"], lambda at: F.transform(ranks, lambda k: F.get(at, k)))
+        return _once(gone, lambda gone: cut(units, gone))
 
-def _visible(lines: Column) -> Column:
-    """Number and trimmed text of each line that isn't blank."""
-    numbered = F.transform(lines, lambda line, i: F.struct(
-        i.alias("i"), F.btrim(line, F.lit(" \t\r")).alias("line")))
-    return F.filter(numbered, lambda x: x["line"] != "")
+    return _once(_units(text), removed)
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` without later repeats of ``window`` lines, and ``n_removed_lines``.
+def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_UNITS) -> DataFrame:
+    """``docs`` without later repeats of ``window`` units, and ``n_removed_lines``.
 
-    Lines are compared without the blanks around them; blank lines belong to no
-    window and stay.  Texts with fewer visible lines, and null texts, stay as
+    Units are compared without the blanks around them; blank lines belong to no
+    window and stay.  Texts with fewer visible units, and null texts, stay as
     they are.  A text may become empty.  Rows that repeat both id and text count
-    as one document and are treated alike.  An existing ``n_removed_lines`` is
-    replaced; other columns stay.
+    as one document and are treated alike.  ``n_removed_lines`` counts the lines
+    that lost all or part of their text; an existing column of that name is
+    replaced, and other columns stay.
     """
     rows = docs.drop("n_removed_lines").select(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"),
-        F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"),
         row_identity("doc_id", "text").alias("key"))
 
-    seen = rows.select("doc_id", "key", _visible(F.col("lines")).alias("seen"))
+    seen = rows.select("doc_id", "key", _visible(_units(F.col("row.text"))).alias("seen"))
     hashes = F.transform(
         F.sequence(F.lit(1), F.size("seen") - (window - 1)),
-        lambda i: F.unhex(F.md5(F.array_join(F.slice("seen", i, window)["line"], "\n"))))
+        lambda i: F.unhex(F.md5(F.array_join(F.slice("seen", i, window)["text"], "\n"))))
     windows = (seen.where(F.size("seen") >= window)
                .select("doc_id", "key", F.posexplode(hashes).alias("at", "hash")))
     place = F.struct("doc_id", "key", "at")
@@ -49,19 +94,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
     covered = later.groupBy("key").agg(F.collect_set("at").alias("starts"))
 
-    # The k-th visible line of a document is line seen[k].i of its text.
     ranks = F.array_distinct(F.flatten(F.transform(
         "starts", lambda at: F.sequence(at, at + (window - 1)))))
-    seen_at = _visible(F.col("lines"))["i"]
-    joined = rows.join(covered, "key", "left")
-    removed = joined.select(
-        "row", "lines", F.when(F.col("starts").isNotNull(), ranks).alias("ranks"),
-        F.when(F.col("starts").isNotNull(), seen_at).alias("seen_at"))
-    gone = F.transform("ranks", lambda k: F.get("seen_at", k))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
-    text = F.when(F.col("ranks").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
-    return removed.select(
+    left = rows.join(covered, "key", "left").select("row", F.when(
+        F.col("starts").isNotNull(), _without(F.col("row.text"), ranks)).alias("left"))
+    text = F.when(F.col("left").isNull(), F.col("row.text")).otherwise(F.col("left.text"))
+    return left.select(
         *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns
           if c != "n_removed_lines"],
-        F.coalesce(F.size("ranks"), F.lit(0)).alias("n_removed_lines"))
+        F.coalesce("left.n_lines", F.lit(0)).alias("n_removed_lines"))
