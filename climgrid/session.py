@@ -32,8 +32,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
     A session without one must be local (a cluster would lose state kept on
     one machine); it gets a fresh folder, and asking a cluster session
-    without a setting raises.
+    without a setting raises.  Spark extends the folder it is given by a name
+    of its own, so a context that has one keeps it.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     found = checkpoint_dir(spark)
     if not found:
         if not spark.sparkContext.master.startswith("local"):
