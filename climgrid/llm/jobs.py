@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.llm import (bpe, credentials, fingerprints, language_model, near_copies, packing,
-                          quality, repeats, shards, toxicity)
+                          pieces, quality, repeats, search, shards, toxicity, whitening)
 from climgrid.llm.texts import cut_lineage
 from climgrid.session import require_checkpoint_dir
 from climgrid.sources.tables import read_table
@@ -101,3 +101,20 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
                                   ~language_model.held_out("doc_id"))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def sentencepiece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return pieces.round_trip_digests(read_table(spark, folder, "documents"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank(read_table(spark, folder, "documents"),
+                       read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on up to 16 uncorrelated components of unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -42,7 +42,7 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list], list[Sequence[int]]],
                  cut: Callable[[str], list], limit: int = CACHED_PIECES):
-        self._encode, self._cut, self._limit = encode, cut, limit
+        self._encode, self.cut, self._limit = encode, cut, limit
         self._reset()
 
     def _reset(self) -> None:
@@ -74,7 +74,7 @@ class PieceEncoder:
         """One array of unsigned 32-bit ids per text, ``end`` added to each if given."""
         if len(self._slots) > self._limit:
             self._reset()
-        cut = [self._cut(text) for text in texts]
+        cut = [self.cut(text) for text in texts]
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
         pieces = [piece for parts in cut for piece in parts]
         slots = self._lookup(pieces)
