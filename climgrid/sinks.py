@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.operators.cells import CELL_KEY
 
 
-def _exists(df: DataFrame, path: str) -> bool:
-    sc = df.sparkSession.sparkContext
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the session's file systems hold anything at ``path``."""
+    sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
@@ -26,7 +27,7 @@ def append_new_rows(df: DataFrame, path: str, key: Sequence[str],
                     partition_by: Sequence[str] = ()) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks."""
     fresh = df
-    if _exists(df, path):
+    if path_exists(df.sparkSession, path):
         stored = df.sparkSession.read.parquet(path).select(*key)
         fresh = df.join(stored, list(key), "left_anti")
     writer = fresh.write.mode("append")
@@ -78,7 +79,7 @@ def merge_cells(batch: DataFrame, table: str) -> None:
     """
     from climgrid.operators.quality import new_versions
 
-    existing = batch.sparkSession.read.parquet(table) if _exists(batch, table) else None
+    existing = batch.sparkSession.read.parquet(table) if path_exists(batch.sparkSession, table) else None
     new_versions(batch, existing).write.mode("append").partitionBy("variable").parquet(table)
 
 

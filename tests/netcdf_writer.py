@@ -13,7 +13,8 @@ import struct
 
 import numpy as np
 
-NC_TYPE = {"float": (5, ">f4"), "double": (6, ">f8"), "char": (2, "S1"), "int": (4, ">i4")}
+NC_TYPE = {"float": (5, ">f4"), "double": (6, ">f8"), "char": (2, "S1"), "int": (4, ">i4"),
+           "short": (3, ">i2")}
 
 
 def _name(text: str) -> bytes:
@@ -44,7 +45,7 @@ def layout(variable: str, n_days: int, ny: int = 720, nx: int = 1440, fill=1.0e2
     data_attrs = [("units", "char", "K")]
     if fill is not None:
         data_attrs.insert(0, ("_FillValue", dtype, fill))
-    itemsize = 8 if dtype == "double" else 4
+    itemsize = np.dtype(NC_TYPE[dtype][1]).itemsize
     variables = []
     if with_time:
         variables.append(("time", [0], [("units", "char", "days since 2050-01-01")], "double", 8))
@@ -75,7 +76,7 @@ def layout(variable: str, n_days: int, ny: int = 720, nx: int = 1440, fill=1.0e2
     day_stride = record_size if record else ny * nx * itemsize
     total = size + (record_size * n_days if record else sum(v[4] * n_days for v in variables))
     return {"header": header(begins), "data_begin": data_begin, "day_stride": day_stride,
-            "nx": nx, "itemsize": itemsize, "np_dtype": ">f8" if dtype == "double" else ">f4",
+            "nx": nx, "itemsize": itemsize, "np_dtype": NC_TYPE[dtype][1],
             "total": total, "time_begin": begins[0] if with_time else None}
 
 
@@ -98,3 +99,11 @@ def write_cells(path: str, spec: dict, day, y, x, values) -> None:
             os.pwrite(fd, data[i:i + 1].tobytes(), off)
     finally:
         os.close(fd)
+
+
+def write_days(path: str, spec: dict, values: np.ndarray) -> None:
+    """Write whole days, indexed ``(day, y, x)``, over an existing file."""
+    with open(path, "r+b") as f:
+        for day, grid in enumerate(values):
+            f.seek(spec["data_begin"] + day * spec["day_stride"])
+            f.write(grid.astype(spec["np_dtype"]).tobytes())

@@ -1,4 +1,4 @@
-"""Reading NetCDF classic files: headers, windows and agreement with stored cells.
+"""The NetCDF classic format: headers, damaged content and catalogs of files.
 
 Files are made up for the tests on the global 1440 x 720 grid; only the
 cells written take disk space.
@@ -6,73 +6,45 @@ cells written take disk space.
 
 from __future__ import annotations
 
+import os
 import struct
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import netcdf_writer as w
-from climgrid.sources import netcdf
+from climgrid.sources import netcdf, netcdf_catalog
 
 
 @pytest.fixture()
 def archive(tmp_path):
-    rng = np.random.default_rng(3)
-    files = {}
     for name, kw in {"tasmax_day_2050.nc": {"record": True},
                      "pr_day_2051.nc": {"record": False, "with_time": False, "fill": -9999.0},
                      "tasmin_day_double.nc": {"record": True, "dtype": "double"}}.items():
-        variable = name.split("_")[0]
-        spec = w.layout(variable, 4, **kw)
-        path = str(tmp_path / name)
-        w.create(path, spec)
-        day, y, x = np.meshgrid(np.arange(4), np.arange(500, 506), np.arange(1000, 1010),
-                                indexing="ij")
-        vals = rng.uniform(250, 310, day.size)
-        w.write_cells(path, spec, day.ravel(), y.ravel(), x.ravel(), vals)
-        files[path] = (variable, dict(zip(zip(day.ravel(), y.ravel(), x.ravel()), vals)))
+        w.create(str(tmp_path / name), w.layout(name.split("_")[0], 4, **kw))
     (tmp_path / "README.txt").write_text("made-up archive for the reader tests\n")
-    return tmp_path, files
+    return tmp_path
 
 
 def test_headers_list_variables_in_file_order(spark, archive):
-    folder, files = archive
-    uris = list(files) + [str(folder / "README.txt")]
+    uris = sorted(str(p) for p in archive.iterdir())
     listing = spark.createDataFrame([(u,) for u in uris], "uri string")
-    rows = netcdf.read_headers(listing, 2).collect()
+    rows = netcdf_catalog.read_headers(listing, 2).collect()
     errors = [r for r in rows if r["error"]]
-    assert [r["uri"] for r in errors] == [str(folder / "README.txt")]
+    assert [r["uri"] for r in errors] == [str(archive / "README.txt")]
     tasmax = sorted((r for r in rows if r["uri"].endswith("tasmax_day_2050.nc")),
                     key=lambda r: r["ordinal"])
     assert [r["name"] for r in tasmax] == ["time", "tasmax"]
-    assert tasmax[1]["shape"] == [4, 720, 1440] and tasmax[1]["is_record"]
+    assert tasmax[1]["shape"] == [4, 720, 1440] and tasmax[1]["units"] == "K"
     assert dict((a["name"], a["value"]) for a in tasmax[1]["attrs"])["_FillValue"] == "1e+20"
     pr = [r for r in rows if r["uri"].endswith("pr_day_2051.nc")][0]
-    assert pr["shape"] == [4, 720, 1440] and not pr["is_record"]
+    assert pr["shape"] == [4, 720, 1440] and pr["fill_value"] == -9999.0
     assert pr["attrs"][0]["value"] == "-9999.0"
+    assert all(r["complete"] for r in rows if not r["error"])
 
 
-def test_windows_read_the_written_values(spark, archive):
-    folder, files = archive
-    listing = spark.createDataFrame([(u,) for u in files], "uri string")
-    headers = netcdf.read_headers(listing).where(F.col("name").isin("tasmax", "pr", "tasmin"))
-    reqs = []
-    for i, uri in enumerate(files):
-        reqs.append((i * 10, 0, uri, 2, 1002, 1004, 501, 503))
-        reqs.append((i * 10 + 1, 0, uri, 3, 1009, 1009, 505, 505))
-    requests = spark.createDataFrame(
-        reqs, "request_id long, seq int, uri string, day int, x0 int, x1 int, y0 int, y1 int")
-    got = netcdf.read_requested_cells(requests, headers, 3).collect()
-    assert len(got) == 3 * (9 + 1)
-    for r in got:
-        variable, values = files[r["uri"]]
-        assert r["variable"] == variable
-        assert r["raw"] == pytest.approx(values[(r["day"], r["y"], r["x"])], rel=1e-6)
-
-
-def test_hand_assembled_header_is_parsed(tmp_path):
-    # A CDF-1 file assembled byte by byte: dims time(2) lat(1) lon(3), one float variable.
+def tiny_file() -> bytes:
+    """A CDF-1 file assembled byte by byte: time(2) lat(1) lon(3) and one float variable."""
     def name(s):
         b = s.encode()
         return struct.pack(">i", len(b)) + b + b"\0" * (-len(b) % 4)
@@ -83,12 +55,80 @@ def test_hand_assembled_header_is_parsed(tmp_path):
     head += struct.pack(">iiii", 3, 0, 1, 2)
     head += struct.pack(">ii", 12, 1) + name("_FillValue") + struct.pack(">ii", 5, 1)
     head += struct.pack(">f", -9999.0)
-    begin = len(head) + 12
-    head += struct.pack(">iii", 5, 12, begin)
-    data = np.arange(6, dtype=">f4").tobytes()
+    head += struct.pack(">iii", 5, 12, len(head) + 12)
+    return head + np.arange(6, dtype=">f4").tobytes()
+
+
+def test_hand_assembled_header_is_parsed(tmp_path):
+    content = tiny_file()
     path = tmp_path / "pr_tiny.nc"
-    path.write_bytes(head + data)
+    path.write_bytes(content)
     with netcdf.open_file(str(path)) as handle:
         (var,) = netcdf.parse_header(handle)
-    assert var["name"] == "pr" and var["shape"] == [2, 1, 3] and var["begin"] == begin
-    assert var["attrs"] == [("_FillValue", "-9999.0")] and not var["is_record"]
+        assert netcdf.read_rows(handle, var, 1, 0, 0).tolist() == [[3, 4, 5]]
+    assert (var.name, var.shape, var.begin) == ("pr", (2, 1, 3), len(content) - 24)
+    assert [(a.name, a.text) for a in var.attributes] == [("_FillValue", "-9999.0")]
+    assert not var.is_record and var.end == len(content)
+
+
+def test_small_files_are_written_byte_for_byte():
+    source = netcdf.FileBytes(tiny_file())
+    (var,) = netcdf.parse_header(source)
+    values = netcdf.read_rows(source, var, 0, 0, 0)[None]
+    written = netcdf.file_of([(var, values)])
+    # The same layout with a longer offset, one day and thus half the data.
+    assert written[3] == 2 and written.endswith(np.arange(3, dtype=">f4").tobytes())
+    (copy,) = netcdf.parse_header(netcdf.FileBytes(written))
+    assert (copy.shape, copy.attributes, copy.end) == ((1, 1, 3), var.attributes, len(written))
+
+
+def test_every_cut_or_changed_header_is_told_apart_from_whole_files():
+    content = tiny_file()
+    begin = len(content) - 24
+    for size in range(len(content)):
+        handle = netcdf.FileBytes(content[:size])
+        if size < 4:
+            with pytest.raises(netcdf.NotNetcdf):
+                netcdf.parse_header(handle)
+        elif size < begin:
+            with pytest.raises(netcdf.Damaged):
+                netcdf.parse_header(handle)
+        else:
+            assert not netcdf.is_complete(netcdf.parse_header(handle), handle)
+    draw = np.random.default_rng(5)
+    for _ in range(3000):
+        changed = bytearray(content)
+        for at in draw.integers(4, begin, 3):
+            changed[at] = draw.integers(256)
+        handle = netcdf.FileBytes(bytes(changed))
+        try:
+            netcdf.is_complete(netcdf.parse_header(handle), handle)
+        except ValueError:
+            pass
+
+
+def test_a_streamed_file_has_as_many_records_as_fit():
+    spec = w.layout("pr", 3, ny=2, nx=5, dtype="short", fill=None, with_time=False)
+    head = bytearray(spec["header"])
+    head[4:8] = struct.pack(">i", -1)
+    (var,) = netcdf.parse_header(netcdf.FileBytes(bytes(head) + b"\0" * 60))
+    assert var.shape == (3, 2, 5) and var.stride == 20
+
+
+def test_a_catalog_reads_only_new_and_changed_files(spark, archive, tmp_path_factory):
+    table = str(tmp_path_factory.mktemp("catalog") / "headers")
+
+    def update():
+        return netcdf_catalog.update_catalog(netcdf_catalog.list_files(spark, str(archive)), table)
+
+    assert (update(), update()) == (4, 0)
+    assert netcdf_catalog.read_catalog(spark, table).count() == 5
+    changed = archive / "pr_day_2051.nc"
+    w.create(str(changed), w.layout("pr", 9))
+    os.utime(changed, (2_000_000_000, 2_000_000_000))
+    w.create(str(archive / "pr_day_2052.nc"), w.layout("pr", 2))
+    assert (update(), update()) == (2, 0)
+    lengths = {(r.uri.rsplit("/", 1)[1], r.name): r.shape[0]
+               for r in netcdf_catalog.read_catalog(spark, table).collect()}
+    assert len(lengths) == 8
+    assert lengths["pr_day_2051.nc", "pr"] == 9 and lengths["pr_day_2052.nc", "pr"] == 2
