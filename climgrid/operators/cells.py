@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.functions.values import masked
 
 CELL_KEY = ("uri", "variable", "day", "y", "x")
 
-# Side of the square bins used to turn window containment into an equi-join.
+# Side of the square bins used to turn window containment into an equi-join, and
+# that of the bins for windows more than four bins wide or high.
 BIN = 32
+LARGE_BIN = 512
 
 # Largest lookup table (windows, bins or snapped sites) sent whole to every task,
 # in bytes of its rows as JSON.
@@ -52,12 +54,16 @@ def with_value(cells: DataFrame) -> DataFrame:
 
 
 def window_bins(windows: DataFrame, bin_size: int = BIN) -> DataFrame:
-    """Explode each window into the coarse bins ``(bx, by)`` it touches."""
-    return (windows
-            .withColumn("bx", F.explode(F.sequence(F.floor(F.col("x0") / bin_size).cast("int"),
-                                                  F.floor(F.col("x1") / bin_size).cast("int"))))
-            .withColumn("by", F.explode(F.sequence(F.floor(F.col("y0") / bin_size).cast("int"),
-                                                  F.floor(F.col("y1") / bin_size).cast("int")))))
+    """Explode each window into the bins ``(side, bx, by)`` it touches, at most 25."""
+    widest = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
+    side = F.when(widest >= 4 * bin_size, LARGE_BIN).otherwise(bin_size)
+
+    def bins(low: str, high: str) -> Column:
+        return F.explode(F.sequence(*[F.floor(F.col(c) / F.col("side")).cast("int")
+                                      for c in (low, high)]))
+
+    return (windows.withColumn("side", side).withColumn("bx", bins("x0", "x1"))
+            .withColumn("by", bins("y0", "y1")))
 
 
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -77,37 +83,30 @@ def clip_to_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str] = ()
     ``windows`` carries valid ``x0, x1, y0, y1`` plus any id columns; ``on``
     names extra equality keys (such as ``uri`` and ``day``).  A pure range
     predicate would make Spark loop over every pair, so each window is split
-    into square bins and cells are equi-joined on their bin; a cell lies in
-    exactly one bin, so no row is repeated.  The bin side bounds how many bin
-    rows a window makes (at most 45 x 23 for the whole grid at 32).
+    into square bins and cells are equi-joined on their bin.  Large windows use
+    large bins, so that even windows of the whole grid make few rows.  A window
+    has bins of one size and a cell lies in one of them, so no row is repeated.
     """
-    binned = small_side(window_bins(windows, bin_size))
-    keyed = cells.withColumns({"bx": F.floor(F.col("x") / bin_size).cast("int"),
-                               "by": F.floor(F.col("y") / bin_size).cast("int")})
-    joined = keyed.join(binned, [*on, "bx", "by"])
+    binned = window_bins(windows, bin_size)
+    sides = [r.side for r in binned.select("side").distinct().collect()]
+    keyed = cells.withColumn("side", F.explode(F.array(*map(F.lit, sides))) if len(sides) > 1
+                             else F.lit(sides[0] if sides else bin_size))
+    keyed = keyed.withColumns({"bx": F.floor(F.col("x") / F.col("side")).cast("int"),
+                               "by": F.floor(F.col("y") / F.col("side")).cast("int")})
+    joined = keyed.join(small_side(binned), [*on, "side", "bx", "by"])
     inside = (F.col("x").between(F.col("x0"), F.col("x1"))
               & F.col("y").between(F.col("y0"), F.col("y1")))
-    return joined.where(inside).drop("bx", "by")
+    return joined.where(inside).drop("side", "bx", "by")
 
 
-def inside_requested_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str],
-                             bin_size: int = BIN) -> DataFrame:
-    """Raw cells inside at least one of ``windows`` with the same ``on`` columns.
+def near_requested_windows(cells: DataFrame, windows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Raw cells of the requested ``on`` (file and day) that some window of any request holds.
 
-    A semi-join on the cell's bin with the exact window test.  It touches key
-    columns only, so it may run before deduplication; while the windows fit a
-    broadcast, no other cell is ever shuffled.
+    Both lookups stay small: one has a row per file day, the other follows the
+    grid.  They touch key columns only, so this may run before deduplication.
     """
-    edges = ("x0", "x1", "y0", "y1")
-    binned = small_side(window_bins(windows.select(*on, *edges).distinct(), bin_size))
-    wanted = binned.select(*[F.col(c).alias(f"_{c}") for c in (*on, *edges, "bx", "by")])
-    match = ((F.floor(F.col("x") / bin_size) == F.col("_bx"))
-             & (F.floor(F.col("y") / bin_size) == F.col("_by"))
-             & F.col("x").between(F.col("_x0"), F.col("_x1"))
-             & F.col("y").between(F.col("_y0"), F.col("_y1")))
-    for name in on:
-        match &= F.col(name) == F.col(f"_{name}")
-    return cells.join(wanted, match, "left_semi")
+    asked = small_side(windows.select(*on).distinct())
+    return inside_any_window(cells.join(asked, list(on), "left_semi"), windows)
 
 
 def inside_any_window(cells: DataFrame, windows: DataFrame, bin_size: int = BIN) -> DataFrame:

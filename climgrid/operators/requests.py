@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from climgrid.functions.grid import GRID, GridSpec
 from climgrid.operators.catalog import select_variable
-from climgrid.operators.cells import (clip_to_windows, current_cells, inside_requested_windows,
+from climgrid.operators.cells import (clip_to_windows, current_cells, near_requested_windows,
                                       small_side)
 from climgrid.operators.targets import box_windows, snap_points
 
@@ -101,7 +101,7 @@ def request_cells(cells: DataFrame, day_windows: DataFrame) -> DataFrame:
     deduplication shuffle to the cells requests can use.
     """
     on = ["uri", "day"]
-    narrowed = inside_requested_windows(cells, day_windows, on)
+    narrowed = near_requested_windows(cells, day_windows, on)
     return clip_to_windows(current_cells(narrowed), day_windows, on=on)
 
 
