@@ -13,13 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climgrid.llm.texts import row_identity
+from climgrid.llm.texts import cut_lineage, row_identity
 
 WINDOW_UNITS = 3
 
+# One document in so many tells which windows are common: more than this share of
+# those seen often.  Each is compared in so many groups.
+SAMPLED = 64
+COMMON = 1 / 10_000
+SPREAD = 64
+
 # A line of more than 25 words, and its units: up to 16 words, the last of which may end a sentence.
 LONG_LINE = r"^\s*+(?:\S++\s++){25}\S"
 UNIT = r"\s*+(?:\S++(?<![.!?])\s++){0,15}\S++\s*+"
@@ -68,6 +74,53 @@ def _without(text: Column, ranks: Column) -> Column:
     return _once(_units(text), removed)
 
 
+def _windows(rows: DataFrame, window: int) -> DataFrame:
+    """``doc_id, key, at`` and the 128-bit hash ``h1, h2`` of every window of units."""
+    seen = rows.select("doc_id", "key", F.transform(_visible(_units(F.col("row.text"))),
+                                                    lambda unit: unit["text"]).alias("seen"))
+
+    def hashed(i: Column) -> Column:
+        units = F.slice("seen", i, window)
+        return F.struct(F.xxhash64(units).alias("h1"), F.xxhash64(F.lit(1), units).alias("h2"))
+
+    hashes = F.transform(F.sequence(F.lit(1), F.size("seen") - (window - 1)), hashed)
+    return (seen.where(F.size("seen") >= window)
+            .select("doc_id", "key", F.posexplode(hashes).alias("at", "h"))
+            .select("doc_id", "key", "at", "h.h1", "h.h2"))
+
+
+def _common(rows: DataFrame, window: int) -> DataFrame:
+    """Hashes of windows that are so common that they must be spread over tasks.
+
+    Judged by one document in ``SAMPLED``.  This only decides where windows are
+    compared, not what is found.  At most ``1 / COMMON`` hashes can be returned.
+    """
+    some = _windows(rows.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0), window)
+    counts = cut_lineage(some.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n >= 16"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") > total * COMMON).select("h1", "h2", F.lit(True).alias("common"))
+
+
+def _later_repeats(rows: DataFrame, window: int) -> DataFrame:
+    """``key, at`` of every window that occurred before.
+
+    All windows are shuffled once.  A common window is compared in ``SPREAD``
+    groups; only the first of each group meets those of the others.
+    """
+    group = F.when(F.col("common"), F.pmod(F.xxhash64("key"), F.lit(SPREAD))).otherwise(-1)
+    spread = (_windows(rows, window).join(F.broadcast(_common(rows, window)), ["h1", "h2"], "left")
+              .withColumn("group", group))
+    place = ("doc_id", "key", "at")
+
+    # Repeated rows share a place and so a rank.
+    def numbered(found: DataFrame, *by: str) -> DataFrame:
+        return found.withColumn("n", F.rank().over(Window.partitionBy(*by).orderBy(*place)))
+
+    marked = cut_lineage(numbered(spread, "h1", "h2", "group").where("n > 1 OR group >= 0"))
+    firsts = numbered(marked.where("n = 1"), "h1", "h2")
+    return marked.unionByName(firsts).where("n > 1").select("key", "at")
+
+
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_UNITS) -> DataFrame:
     """``docs`` without later repeats of ``window`` units, and ``n_removed_lines``.
 
@@ -81,18 +134,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_UNITS) -> DataFr
     rows = docs.drop("n_removed_lines").select(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"),
         row_identity("doc_id", "text").alias("key"))
-
-    seen = rows.select("doc_id", "key", _visible(_units(F.col("row.text"))).alias("seen"))
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size("seen") - (window - 1)),
-        lambda i: F.unhex(F.md5(F.array_join(F.slice("seen", i, window)["text"], "\n"))))
-    windows = (seen.where(F.size("seen") >= window)
-               .select("doc_id", "key", F.posexplode(hashes).alias("at", "hash")))
-    place = F.struct("doc_id", "key", "at")
-    repeated = (windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1"))
-    later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-    covered = later.groupBy("key").agg(F.collect_set("at").alias("starts"))
+    covered = _later_repeats(rows, window).groupBy("key").agg(F.collect_set("at").alias("starts"))
 
     ranks = F.array_distinct(F.flatten(F.transform(
         "starts", lambda at: F.sequence(at, at + (window - 1)))))
