@@ -13,8 +13,11 @@ Texts are trained on and scored whole, however long they are.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.texts import chunks, cut_lineage, row_identity
+from climgrid.llm.texts import chunks, cut_lineage, summed_rows
 
 STATES = 8
 ITERATIONS = 14
@@ -34,9 +37,12 @@ SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS + 1  # the last one ends a text
 END = SYMBOLS - 1
 
 # A word at least this frequent, relative to all tokens, is looked up in every
-# task; there can't be more than 1 / FREQUENT of them, and longer ones are left out.
-FREQUENT = 1 / 100_000
-FREQUENT_BYTES = 64
+# task; there can't be more than 1 / FREQUENT of them.  Longer words go by a digest.
+FREQUENT = 1 / 1_000_000
+LONGEST_WORD = 64
+
+# Distinct words that a task counts before it hands them on.
+HELD_WORDS = 500_000
 
 SMOOTHING = 0.1
 
@@ -185,54 +191,97 @@ def starting_model(shares: np.ndarray) -> Model:
 
 
 def _tokens(text: str) -> list[bytes]:
-    """Words in UTF-8 with A to Z in lower case."""
-    return text.encode().lower().split()
+    """Words in UTF-8 with A to Z in lower case; a digest stands for very long ones."""
+    words = text.encode().lower().split()
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        return [w if len(w) <= LONGEST_WORD else b"\x01" + hashlib.md5(w).hexdigest().encode()
+                for w in words]
+    return words
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (UTF-8) and ``count`` over all texts, without their ends."""
+    """``word`` and ``count`` over all texts, without their ends."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
         for frame in chunks(frames):
-            codes, found = pd.factorize(np.array(
-                [w for t in frame["text"] for w in _tokens(t)] + [b""], object)[:-1])
-            yield pd.DataFrame({"word": found, "count": np.bincount(codes, minlength=len(found))})
+            for text in frame["text"]:
+                counts.update(_tokens(text))
+            if len(counts) > HELD_WORDS:
+                yield _counted(counts)
+                counts.clear()
+        yield _counted(counts)
 
-    return (docs.select("text").mapInPandas(run, "word binary, count bigint")
+    return (docs.select("text").mapInPandas(run, "word string, count bigint")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _counted(counts: Counter[bytes]) -> pd.DataFrame:
+    return pd.DataFrame({"word": [w.decode() for w in counts], "count": list(counts.values())},
+                        columns=["word", "count"]).astype({"count": "int64"})
+
+
+class Lookup(NamedTuple):
+    """The frequent words: their places, symbols and log10 probabilities."""
+
+    places: dict[bytes, int]
+    symbols: np.ndarray
+    logs: np.ndarray
+
+    def encode(self, texts: Sequence[str]) -> pd.DataFrame:
+        """Symbols of every text, what its frequent words add up to, and its other words."""
+        split = [_tokens(text) for text in texts]
+        lengths = np.fromiter(map(len, split), np.int64, len(split))
+        owner = np.repeat(np.arange(len(split)), lengths)
+        words = [w for ws in split for w in ws]
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        known, rare = places >= 0, np.flatnonzero(places < 0)
+        symbols = self.symbols[places]
+        others = [words[i] for i in rare.tolist()]
+        symbols[rare] = [shared_symbol(w) for w in others]
+        ends = np.cumsum(np.bincount(owner[rare], minlength=len(split))).tolist()
+        full = np.full(len(words) + len(split), END, "<u2")
+        full[np.arange(len(words)) + owner] = symbols
+        cuts = np.cumsum(lengths + 1).tolist()
+        return pd.DataFrame({
+            "n_tokens": lengths + 1,
+            "n_frequent": np.bincount(owner[known], minlength=len(split)),
+            "base": np.bincount(owner[known], self.logs[places[known]], len(split)),
+            "symbols": [full[a:b].tobytes() for a, b in zip([0, *cuts[:-1]], cuts, strict=True)],
+            "rare": [b" ".join(others[a:b]).decode()
+                     for a, b in zip([0, *ends[:-1]], ends, strict=True)]})
+
+
 def score(docs: DataFrame, training: Column) -> DataFrame:
     """The log10 probability of every text under a model of those where ``training`` holds.
 
     ``docs`` has ``doc_id, text``.  Columns ``doc_id, training, n_tokens,
     n_known, train_tokens, base_score`` (smoothed unigram) and ``score``.  Each
-    text ends with one token more; null texts have only that.  Rows that repeat
-    id and text are scored alike.  With no training texts every word is unknown.
+    text ends with one token more; null texts have only that.  Repeated rows are
+    scored each on its own.  With no training texts every word is unknown.
     """
     spark = docs.sparkSession
-    rows = docs.select(row_identity("doc_id", "text").alias("key"), "doc_id", "text",
-                       training.alias("training"))
+    rows = docs.select("doc_id", "text", training.alias("training"))
     vocabulary = cut_lineage(count_words(rows.where("training")))
     n_texts = rows.where("training").count()
     n_words, n_types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, types = n_words + n_texts, n_types + (n_texts > 0)
     smooth = total + SMOOTHING * (types + 1)
 
-    frequent = {bytes(w): c for w, c in vocabulary.where(
-        (F.col("count") >= max(1.0, total * FREQUENT)) & (F.length("word") <= FREQUENT_BYTES)
-    ).collect()}
+    frequent = {w.encode(): c for w, c in vocabulary.where(
+        F.col("count") >= max(1.0, total * FREQUENT)).collect()}
     ranked = sorted(frequent, key=lambda w: (-frequent[w], w))
     own = {w: i for i, w in enumerate(ranked[:OWN_SYMBOLS])}
 
     # Counts and types behind every shared symbol: at most SHARED_SYMBOLS rows per task.
     def share(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = sent.value[1]
+        own = sent.value
         for frame in frames:
-            symbols = [-1 if w in own else shared_symbol(w) for w in map(bytes, frame["word"])]
+            words = [w.encode() for w in frame["word"]]
+            symbols = [-1 if w in own else shared_symbol(w) for w in words]
             grouped = frame["count"].groupby(np.array(symbols, np.int64)).agg(["sum", "size"])
             yield grouped.rename_axis("symbol").reset_index()
 
-    sent = spark.sparkContext.broadcast((frequent, own))
+    sent = spark.sparkContext.broadcast(own)
     weights = np.full(SYMBOLS, SMOOTHING)  # one unknown word each
     weights[:len(own)] = [frequent[w] + SMOOTHING for w in own]
     weights[END] = n_texts + SMOOTHING
@@ -242,43 +291,26 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         weights[symbol] += count + SMOOTHING * size
     shares = weights / smooth
 
+    # The last place is for a table without any words.
+    lookup = spark.sparkContext.broadcast(Lookup(
+        {w: i for i, w in enumerate(ranked)},
+        np.array([own.get(w, shared_symbol(w)) for w in ranked] + [END], np.int64),
+        np.log10((np.array([frequent[w] for w in ranked] + [0]) + SMOOTHING) / smooth)))
+
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, own = sent.value
-        known = {w: (own.get(w, -1), np.log10((c + SMOOTHING) / smooth))
-                 for w, c in frequent.items()}
-        end = np.log10((n_texts + SMOOTHING) / smooth)
         for frame in chunks(frames):
-            out = []
-            for text in frame["text"]:
-                tokens = _tokens(text)
-                symbols, base, found, rare = [], end, int(n_texts > 0), {}
-                for word in tokens:
-                    hit = known.get(word)
-                    if hit is None:
-                        rare[word] = rare.get(word, 0) + 1
-                        symbols.append(shared_symbol(word))
-                    else:
-                        base += hit[1]
-                        found += 1
-                        symbols.append(hit[0] if hit[0] >= 0 else shared_symbol(word))
-                symbols.append(END)
-                out.append((len(symbols), found, base, np.array(symbols, "<u2").tobytes(),
-                            [*rare], [*rare.values()]))
-            columns = ["n_tokens", "n_frequent", "base", "symbols", "rare", "times"]
-            yield pd.concat([frame[["key", "doc_id", "training"]],
-                             pd.DataFrame(out, columns=columns)], axis=1)
+            yield pd.concat([frame[["doc_id", "training"]], lookup.value.encode(frame["text"])],
+                            axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    encoded = cut_lineage(rows.mapInPandas(
-        encode, f"key binary, doc_id {kind}, training boolean, n_tokens bigint, n_frequent bigint, "
-                "base double, symbols binary, rare array<binary>, times array<bigint>"))
+    plain = f"doc_id {kind}, training boolean, n_tokens bigint, n_frequent bigint, base double"
+    encoded = cut_lineage(rows.mapInPandas(encode, f"{plain}, symbols binary, rare string")
+                          .withColumn("row", F.monotonically_increasing_id()))
 
     model = starting_model(shares)
     if n_texts:
-        # Every iteration reads this again, so it holds nothing else.
-        trained = cut_lineage(encoded.where("training").select("symbols"))
         for _ in range(ITERATIONS):
-            model = _iterated(trained, model)
+            model = _iterated(encoded.where("training").select("symbols"), model)
 
     def likelihood(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, shares = final.value
@@ -289,27 +321,17 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             yield frame.drop(columns="symbols").assign(gain=gain)
 
     final = spark.sparkContext.broadcast((model, shares))
-    plain = ("key", "doc_id", "training", "n_tokens", "n_frequent", "base")
-    scored = encoded.select(*plain, "symbols").mapInPandas(
-        likelihood, f"key binary, doc_id {kind}, training boolean, n_tokens bigint, "
-                    "n_frequent bigint, base double, gain double")
+    scored = encoded.drop("rare").mapInPandas(likelihood, f"{plain}, row bigint, gain double")
     # Only rare words are shuffled to their counts, so no word is a hot key.
-    rare = (encoded.select("key", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-            .select("key", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
+    log = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / smooth)
+    rare = (encoded.where("rare != ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
             .join(vocabulary, "word", "left")
-            .groupBy("key").agg(
-                F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("n_rare"),
-                F.sum(F.col("times") * F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING)
-                                               / smooth)).alias("rare_score"),
-                F.sum("times").alias("all_rare")))
-    joined = scored.join(rare, "key", "left")
-    # Rows that repeat a text add up under one key, so their sums are divided again.
-    copies = F.col("all_rare") / (F.col("n_tokens") - 1 - F.col("n_frequent") + int(n_texts > 0))
-    base = F.col("base") + F.coalesce(F.col("rare_score") / copies, F.lit(0.0))
-    return joined.select(
+            .groupBy("row").agg(F.count("count").alias("n_rare"), F.sum(log).alias("rare_score")))
+    end = float(np.log10((n_texts + SMOOTHING) / smooth))
+    base = F.col("base") + end + F.coalesce("rare_score", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
         "doc_id", "training", "n_tokens",
-        (F.col("n_frequent") + F.coalesce(F.round(F.col("n_rare") / copies).cast("long"), F.lit(0)))
-        .alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.col("gain")).alias("score"))
 
@@ -324,14 +346,10 @@ def _iterated(encoded: DataFrame, model: Model) -> Model:
             part = expected_counts(sent.value, [np.frombuffer(s, "<u2") for s in frame["symbols"]])
             total = part if total is None else Model(*map(np.add, total, part))
         if total is not None:
-            values = np.concatenate([x.ravel() for x in total])
-            yield pd.DataFrame({"at": np.arange(len(values)), "value": values})
+            values = np.concatenate([x.ravel() for x in total]).reshape(STATES, -1)
+            yield pd.DataFrame({"row": np.arange(STATES, dtype=np.int32), "sums": list(values)})
 
     # The parameters are few and fixed in number, whatever the corpus.
-    sums = (encoded.mapInPandas(count, "at int, value double")
-            .groupBy("at").agg(F.sum("value")).collect())
-    values = np.zeros(STATES * (1 + STATES + SYMBOLS))
-    for at, value in sums:
-        values[at] = value
+    values = summed_rows(encoded.mapInPandas(count, "row int, sums array<double>")).ravel()
     first, moves, emits = np.split(values, [STATES, STATES * (1 + STATES)])
     return reestimated(Model(first, moves.reshape(STATES, STATES), emits.reshape(STATES, SYMBOLS)))

@@ -76,3 +76,23 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     """
     size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(df) if size <= max_bytes else df
+
+
+def summed_rows(parts: DataFrame) -> np.ndarray:
+    """The sum of the matrices that tasks give row by row (``row int, sums array``).
+
+    Rows are added up on the executors, so the driver gets a single matrix.
+    """
+    schema = parts.schema
+    dtype = np.int64 if "bigint" in schema["sums"].dataType.simpleString() else np.float64
+
+    def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for row, sums in zip(frame["row"], frame["sums"], strict=True):
+                total[row] = total[row] + sums if row in total else np.array(sums, dtype)
+        if total:
+            yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
+
+    found = parts.repartition("row").mapInPandas(combine, schema).collect()
+    return np.array([r.sums for r in sorted(found, key=lambda r: r.row)], dtype)

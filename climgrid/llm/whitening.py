@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.texts import cut_lineage
+from climgrid.llm.texts import cut_lineage, summed_rows
 
 STEP = 64
 OFFSET = 1_000_000
@@ -69,11 +69,8 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def _summed(rows: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum over all rows of the matrix ``of`` gives for each batch of vectors.
 
-    Every task adds up its own rows.  The tasks' matrices are then added row by
-    row on the executors, so the driver gets one matrix.
+    Every task adds up its own rows first.
     """
-    dtype = np.int64 if kind == "bigint" else np.float64
-
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for frame in frames:
@@ -83,18 +80,7 @@ def _summed(rows: DataFrame, of: Callable[[np.ndarray], np.ndarray], kind: str)
         if total is not None:
             yield pd.DataFrame({"row": np.arange(len(total), dtype=np.int32), "sums": list(total)})
 
-    def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for frame in frames:
-            for row, sums in zip(frame["row"], frame["sums"], strict=True):
-                total[row] = total[row] + sums if row in total else np.array(sums, dtype)
-        if total:
-            yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
-
-    schema = f"row int, sums array<{kind}>"
-    found = (rows.select("x").mapInPandas(partial, schema).repartition("row")
-             .mapInPandas(combine, schema).collect())
-    return np.array([r.sums for r in sorted(found, key=lambda r: r.row)], dtype)
+    return summed_rows(rows.select("x").mapInPandas(partial, f"row int, sums array<{kind}>"))
 
 
 def _factor(gram: np.ndarray) -> np.ndarray:
