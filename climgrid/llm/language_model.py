@@ -209,15 +209,15 @@ def count_words(docs: DataFrame) -> DataFrame:
             if len(counts) > HELD_WORDS:
                 yield _counted(counts)
                 counts.clear()
-        yield _counted(counts)
+        if counts:
+            yield _counted(counts)
 
     return (docs.select("text").mapInPandas(run, "word string, count bigint")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def _counted(counts: Counter[bytes]) -> pd.DataFrame:
-    return pd.DataFrame({"word": [w.decode() for w in counts], "count": list(counts.values())},
-                        columns=["word", "count"]).astype({"count": "int64"})
+    return pd.DataFrame({"word": [w.decode() for w in counts], "count": list(counts.values())})
 
 
 class Lookup(NamedTuple):
