@@ -49,8 +49,9 @@ SMOOTHING = 0.1
 # Encoded symbols, two bytes each, that one task unfolds at a time.
 CHUNK_BYTES = 16_000_000
 
-# Symbols whose state probabilities training holds at a time, whatever a text's length.
-HELD_SYMBOLS = 100_000
+# Symbols whose state probabilities training holds at a time, whatever a text's length:
+# few enough for a processor's cache.
+HELD_SYMBOLS = 16_000
 
 # Positions after which the recursions of training are scaled again.
 SCALED_EVERY = 8
@@ -141,7 +142,7 @@ def expected_counts(model: Model, texts: Sequence[np.ndarray], held: int = HELD_
                                 np.empty((b - a, STATES)), np.empty(b - a)).copy())
 
     first, moves = np.zeros(STATES), np.zeros((STATES, STATES))
-    uses = np.zeros(SYMBOLS * STATES)
+    uses = np.zeros((STATES, SYMBOLS))
     after = np.ones((0, STATES))  # what follows the span, for the texts that go on
     for (i, j, a, b), alpha in zip(reversed(spans), reversed(entered), strict=True):
         ahead = table.take(symbols[a:b], axis=0)
@@ -160,8 +161,8 @@ def expected_counts(model: Model, texts: Sequence[np.ndarray], held: int = HELD_
         backward *= forward
         total = backward @ np.ones(STATES)
         backward /= total[:, None]
-        places = symbols[a:b, None] * STATES + np.arange(STATES)
-        uses += np.bincount(places.ravel(), backward.ravel(), len(uses))
+        for state in range(STATES):
+            uses[state] += np.bincount(symbols[a:b], backward[:, state], SYMBOLS)
         if alpha is None:
             first = backward[:sizes[0]].sum(axis=0)
             alpha = np.zeros((sizes[0], STATES))
@@ -170,7 +171,7 @@ def expected_counts(model: Model, texts: Sequence[np.ndarray], held: int = HELD_
         moves += alpha[:sizes[i]].T @ ahead[:sizes[i]]
         rest = np.arange(sizes[i], b - a) - np.repeat(sizes[i:j - 1], sizes[i + 1:j])
         moves += forward.take(rest, axis=0).T @ ahead[sizes[i]:]
-    return Model(first, moves * model.moves, uses.reshape(SYMBOLS, STATES).T)
+    return Model(first, moves * model.moves, uses)
 
 
 def reestimated(counts: Model) -> Model:
