@@ -1,41 +1,41 @@
 """Quality rules whose thresholds follow each language and source.
 
-Texts are measured once.  Fixed rules reject the hopeless; for the others,
-mergeable quantile sketches of every measure per language and source set a
-fence that documents of that group may not pass.  Noise only raises these
-measures, so the usual spread is read below the median, where up to half of a
-group may be junk without moving the fence.
+Texts are measured once.  Fixed rules reject the hopeless.  For the others,
+mergeable quantile sketches of the marks per word and of the word length, per
+language and source, set a range that documents of that group may not leave.
+Both vary a little in any clean text, so the group's own quartiles tell how
+much.  The nearer quartile counts: noise on one side of the median leaves it be.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage, row_identity
+from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
-# Least spread assumed for each measure, so that a group whose documents are
-# all alike doesn't reject one that hardly differs.
-LEAST_SPREAD = {"symbols_per_word": 0.05, "repeated_words": 0.1, "repeated_lines": 0.12,
-                "word_length": 0.5}
-FENCE = 4.0
+# Characters that are neither letters, digits nor beyond ASCII.
+MARKS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
+
+# How many times the usual spread a document may lie from its group's median, and the least
+# spread of each measure, for groups whose documents are all alike.
+FENCE = 10.0
+LEAST_SPREAD = {"marks_per_word": 0.005, "word_length": 0.02}
 
 # A group's fence weighs as many documents as it has, against so many of its language.
 PRIOR_DOCUMENTS = 100.0
 
 SKETCH_SIZE = 400
 
-_BLANK = re.compile(r"[\x20\x09-\x0D]")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks")
 
 
 def repeated_words(codes: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
@@ -70,82 +70,99 @@ def measure_texts(texts: pd.Series) -> pd.DataFrame:
     repeated = (repeated_words(codes.astype(np.int64), owner, REPEAT_WINDOW)
                 if len(codes) >= REPEAT_WINDOW else np.zeros(len(codes), bool))
     lines = [[x for x in t.split("\n") if x and not _blank(x)] for t in texts]
+    encoded = [t.encode() for t in texts]
     return pd.DataFrame({
         "n_words": n_words,
         "word_chars": [len(t) - sum(map(t.count, " \t\n\v\f\r")) for t in texts],
         "n_symbols": [sum(map(t.count, SYMBOLS)) for t in texts],
         "n_dup_lines": [len(x) - len(set(x)) for x in lines],
         "n_repeat_words": np.bincount(owner, repeated, len(split)).astype(np.int64),
-        "n_lines": [len(x) for x in lines]})
+        "n_marks": [len(t) - len(t.translate(None, MARKS)) for t in encoded]})
 
 
 def _blank(line: str) -> bool:
     return line[0] in " \t\n\v\f\r" and not line.encode().split()
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Counts of every text beside ``key, doc_id, lang, source``; a null text has no words."""
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def measures(text: pd.Series) -> pd.DataFrame:
+    """The counts of :func:`measure_texts` as a column; a null text has no words."""
+    parts = [measure_texts(part["text"]) for part in chunks(iter([text.to_frame("text")]))]
+    return pd.concat(parts or [measure_texts(pd.Series([], dtype=object))], ignore_index=True)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in chunks(frames):
-            yield pd.concat([frame.drop(columns="text"), measure_texts(frame["text"])], axis=1)
 
-    rows = docs.select(row_identity("doc_id", "lang", "source", "text").alias("key"),
-                       "doc_id", "lang", "source", "text")
-    kept = rows.drop("text").schema
-    for name in counts:
-        kept = kept.add(name, "long")
-    return rows.mapInPandas(run, kept)
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with the counts of every text, their ratios and ``base_failed``."""
+    per_word = F.greatest("m.n_words", F.lit(1))
+    return docs.withColumn("m", measures("text")).select(
+        *[F.col(c) for c in docs.columns], "m.*", (F.col("m.n_marks") / per_word).alias("marks_per_word"),
+        (F.col("m.word_chars") / per_word).alias("word_length"),
+        ((F.col("m.n_words") < MIN_WORDS)
+         | (100 * F.col("m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("m.n_words")))
+        .alias("base_failed"))
 
 
-def assess(docs: DataFrame) -> DataFrame:
-    """The measures of every document with ``base_failed`` and the verdict ``kept``.
+def ranges(measured: DataFrame) -> DataFrame:
+    """The range of each measure for every ``for_lang, for_source``: ``least_*`` and ``most_*``.
 
-    ``docs`` has ``doc_id, text, lang, source``.  Null languages and sources
-    form groups of their own; documents without words fail.
+    Texts with equal counts make one entry, so copies don't narrow a range.  A
+    small group leans on its language.
     """
-    per_word, per_line = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
-    measured = cut_lineage(measure(docs)).withColumns({
-        "symbols_per_word": F.col("n_symbols") / per_word,
-        "repeated_words": F.col("n_repeat_words") / per_word,
-        "repeated_lines": F.col("n_dup_lines") / per_line,
-        "word_length": F.col("word_chars") / per_word,
-        "base_failed": (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))})
-
     names = list(LEAST_SPREAD)
-    groups = cut_lineage(measured.where("NOT base_failed").groupBy("lang", "source").agg(
+    once = measured.where("NOT base_failed").select(
+        "lang", "source", "n_words", "n_marks", "word_chars", *names).distinct()
+    groups = cut_lineage(once.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(name, F.lit(SKETCH_SIZE)).alias(name) for name in names]))
     languages = groups.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
 
-    def fence(name: str, sketch: str):
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return middle + FENCE * F.greatest(middle - low, F.lit(LEAST_SPREAD[name]))
+    def quantile(name: str, q: float) -> Column:
+        own, all_ = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (name, f"all_{name}"))
+        return weight * own + (1 - weight) * all_
 
-    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    limits = {}
+    for name in names:
+        low, middle, high = (quantile(name, q) for q in (0.25, 0.5, 0.75))
+        spread = F.greatest(F.least(middle - low, high - middle), F.lit(LEAST_SPREAD[name]))
+        limits |= {f"least_{name}": middle - FENCE * spread, f"most_{name}": middle + FENCE * spread}
     joined = groups.alias("g").join(languages.alias("l"),
                                     F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    fences = cut_lineage(joined.select(
-        F.col("g.lang").alias("for_lang"), F.col("source").alias("for_source"),
-        *[(weight * fence(name, name) + (1 - weight) * fence(name, f"all_{name}"))
-          .alias(f"most_{name}") for name in names]))
+    return cut_lineage(joined.select(F.col("g.lang").alias("for_lang"),
+                                     F.col("source").alias("for_source"),
+                                     *[limit.alias(name) for name, limit in limits.items()]))
 
+
+def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """``measured`` with the verdict ``kept``."""
     within = F.lit(True)
-    for name in names:
-        within &= F.coalesce(F.col(name) <= F.col(f"most_{name}"), F.lit(True))
-    return (measured.join(broadcast_if_small(fences),
+    for name in LEAST_SPREAD:
+        within &= F.coalesce(F.col(name).between(F.col(f"least_{name}"), F.col(f"most_{name}")),
+                             F.lit(True))
+    return (measured.join(broadcast_if_small(limits),
                           F.col("lang").eqNullSafe(F.col("for_lang"))
                           & F.col("source").eqNullSafe(F.col("for_source")), "left")
-            .withColumn("kept", ~F.col("base_failed") & within)
-            .select(*measured.columns, "kept"))
+            .select(*measured.columns, (~F.col("base_failed") & within).alias("kept")))
+
+
+def assess(docs: DataFrame) -> DataFrame:
+    """The measures of every document with ``base_failed`` and the verdict ``kept``.
+
+    ``docs`` has ``doc_id, text, lang, source``; the result has them without
+    ``text``.  Null languages and sources form groups of their own; documents
+    without words fail.
+    """
+    measured = cut_lineage(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    return _judged(measured, ranges(measured))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose verdict is to keep them, all columns unchanged."""
-    kept = assess(docs).where("kept").select(F.col("key").alias("kept_key"))
-    key = row_identity("doc_id", "lang", "source", "text")
-    return (docs.select(F.struct("*").alias("row"), key.alias("key"))
-            .join(kept, F.col("key") == F.col("kept_key"), "left_semi").select("row.*"))
+    """The rows of ``docs`` whose verdict is to keep them, all columns unchanged.
+
+    Null texts go, like all texts without words.  Texts are measured once for
+    the ranges and again where they are filtered, which moves none of them.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "lang", "source", "text")
+    limits = ranges(measure(docs.select("lang", "source", "text")))
+    return _judged(measure(rows), limits).where("kept").select("row.*")
