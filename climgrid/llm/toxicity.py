@@ -1,7 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network, in numpy.
 
 A word enters as the sum of its own vector and the mean vector of its letter
-pairs, so misspellings resemble known words.  Two gated recurrent layers read a
+pairs, so misspellings resemble known words.  Only words that stand clearly more
+often in texts of one label have a vector of their own; the others share one, so
+the network can't learn single texts by heart.  Two gated recurrent layers read a
 window of words in both directions, attention pools their states, and a
 logistic unit scores the window.  A text scores as its worst window; windows
 overlap and cover it whole.
@@ -19,21 +21,37 @@ from pyspark.sql import functions as F
 from climgrid.llm.texts import chunks
 
 WINDOW, STEP = 48, 32
-WORDS, PAIRS = 1 << 14, 1 << 10
+PAIRS = 1 << 10
 WIDTH, HIDDEN = 16, 8
 
+# What letter pairs weigh beside words.
+PAIR_SHARE = np.float32(0.1)
+
+# A telling word stands in so many training texts, and its share of toxic ones is off by
+# so many standard errors.
+TELLING_TEXTS = 5
+TELLING_ERRORS = 4.0
+
 # Texts of each label that the network is trained on, and the longest among them.
 SAMPLE_TEXTS = 1200
 SAMPLE_CHARS = 20_000
-EPOCHS = 10
-BATCH_TEXTS = 48
+
+# Training takes a fixed number of steps, however few labels there are.  Each sees so many
+# clean and toxic texts.  The network that judges one text in PART best is kept.
+STEPS = 250
+BATCH_TEXTS = (32, 16)
 RATE = 0.01
+PART = 5
+CHECKED_EVERY = 50
 
 # Windows that are scored together.
 BATCH_WINDOWS = 1024
 
 PAD = b""
 
+# ASCII characters that part words become spaces.
+_FOLDED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
+
 
 def new_network(seed: int = 0) -> dict[str, np.ndarray]:
     random = np.random.default_rng(seed)
@@ -41,7 +59,9 @@ def new_network(seed: int = 0) -> dict[str, np.ndarray]:
     def draw(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) * 0.3).astype(np.float32)
 
-    net = {"words": draw(WORDS, WIDTH) * 0.1, "pairs": draw(PAIRS, WIDTH) * 0.1,
+    # Words are known by hash, in order; the first vector is for all others.
+    net = {"known": np.zeros(1, np.uint64), "words": draw(2, WIDTH) * 0.1,
+           "pairs": draw(PAIRS, WIDTH) * 0.1,
            "attend": draw(2 * HIDDEN, HIDDEN), "focus": draw(HIDDEN),
            "judge": draw(2 * HIDDEN), "bias": np.full(1, -1.0, np.float32)}
     for side in "lr":
@@ -51,10 +71,10 @@ def new_network(seed: int = 0) -> dict[str, np.ndarray]:
 
 
 class Vocabulary:
-    """The distinct words of some texts: their buckets and letter pairs."""
+    """The distinct words of some texts: their hashes and letter pairs."""
 
     def __init__(self, terms: np.ndarray):
-        self.bucket = (pd.util.hash_array(terms, categorize=False) % WORDS).astype(np.int64)
+        self.hash = pd.util.hash_array(terms, categorize=False)
         framed = np.frombuffer(b"".join([b"<" + w + b">" for w in terms]), np.uint8)
         lengths = np.fromiter(map(len, terms), np.int64, len(terms)) + 2
         ends = np.cumsum(lengths)
@@ -65,14 +85,25 @@ class Vocabulary:
         self.count = lengths - 1
         self.start = np.cumsum(self.count) - self.count
 
+    def rows(self, net: dict[str, np.ndarray]) -> np.ndarray:
+        """Each word's own vector, by number; 0 for words that have none."""
+        at = np.searchsorted(net["known"], self.hash).clip(max=len(net["known"]) - 1)
+        return np.where(net["known"][at] == self.hash, at + 1, 0)
+
     def vectors(self, net: dict[str, np.ndarray]) -> np.ndarray:
         pairs = np.add.reduceat(net["pairs"][self.pair], self.start, axis=0)
-        return net["words"][self.bucket] + pairs / self.count[:, None].astype(np.float32)
+        return (net["words"][self.rows(net)]
+                + PAIR_SHARE * pairs / self.count[:, None].astype(np.float32))
+
+
+def split_words(text: str) -> list[bytes]:
+    """Lower-case words of letters, digits and characters beyond ASCII."""
+    return text.encode().translate(_FOLDED).split()
 
 
 def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words, the word numbers of every window, and each window's text."""
-    split = [t.encode().lower().split() for t in texts]
+    split = [split_words(t) for t in texts]
     split = [w + [PAD] * (WINDOW - len(w)) for w in split]
     codes, terms = pd.factorize(np.array([w for ws in split for w in ws] + [PAD], object))
     starts, owner, at = [], [], 0
@@ -157,9 +188,9 @@ def gradients(net: dict[str, np.ndarray], known: Vocabulary, inputs: np.ndarray,
                 f"shift_{side}": by_table.sum(axis=0)}
         by_inputs += by_table @ net[f"in_{side}"].T
     out["words"], out["pairs"] = np.zeros_like(net["words"]), np.zeros_like(net["pairs"])
-    np.add.at(out["words"], known.bucket, by_inputs)
+    np.add.at(out["words"], known.rows(net), by_inputs)
     np.add.at(out["pairs"], known.pair,
-              np.repeat(by_inputs / known.count[:, None].astype(np.float32), known.count, axis=0))
+              np.repeat(PAIR_SHARE * by_inputs / known.count[:, None].astype(np.float32), known.count, axis=0))
     return out
 
 
@@ -169,35 +200,78 @@ def worst(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return order[np.append(np.flatnonzero(np.diff(owner[order])), len(order) - 1)]
 
 
-def train(texts: Sequence[str], toxic: Sequence[int], epochs: int = EPOCHS,
+def telling_words(texts: Sequence[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, of words that tell the labels apart, and how clearly (> 0: toxic)."""
+    found = [pd.util.hash_array(np.array([*set(split_words(t))] or [PAD], object),
+                                categorize=False) for t in texts]
+    known, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    n_toxic = np.bincount(at, np.repeat(toxic, [len(f) for f in found]), len(known))
+    all_toxic, all_clean = toxic.sum(), len(toxic) - toxic.sum()
+    share = (counts + 1) / (len(toxic) + 2)
+    error = np.sqrt(share * (1 - share) * (1 / all_toxic + 1 / all_clean))
+    off = (n_toxic / all_toxic - (counts - n_toxic) / all_clean) / error
+    kept = (counts >= TELLING_TEXTS) & (np.abs(off) > TELLING_ERRORS)
+    return known[kept], off[kept]
+
+
+def _loss(net: dict[str, np.ndarray], texts: list[str], toxic: np.ndarray) -> float:
+    """Mean log loss, either label weighing the same."""
+    scores = np.concatenate([score_texts(net, texts[i:i + 100]) for i in range(0, len(texts), 100)])
+    right = np.where(toxic == 1, scores, 1 - scores).clip(1e-3)
+    return -sum(np.log(right[toxic == label]).mean() for label in (0, 1)) / 2
+
+
+def train(texts: Sequence[str], toxic: Sequence[int], steps: int = STEPS,
           seed: int = 0) -> dict[str, np.ndarray]:
-    """A network fitted to labelled texts; each learns through its worst window."""
+    """A network fitted to labelled texts; each learns through its most telling window.
+
+    With fewer than two texts of either label there is nothing to tell apart,
+    and the network stays as it starts.
+    """
     net, random = new_network(seed), np.random.default_rng(seed)
     toxic = np.asarray(toxic, np.float32)
-    if not len(texts):
+    order = random.permutation(len(texts))
+    labels = [order[toxic[order] == label] for label in (0, 1)]
+    if min(map(len, labels)) < 2:
         return net
-    mean = {k: np.zeros_like(v) for k, v in net.items()}
-    square = {k: np.zeros_like(v) for k, v in net.items()}
-    step = 0
-    for epoch in range(epochs):
-        order = random.permutation(len(texts))
-        for at in range(0, len(order), BATCH_TEXTS):
-            chosen = order[at:at + BATCH_TEXTS]
-            terms, codes, owner = windows([texts[i] for i in chosen])
-            tables = projected(net, Vocabulary(terms).vectors(net))
-            codes = codes[worst(forward(net, tables, codes), owner)]
-            used, codes = np.unique(codes, return_inverse=True)
-            known, codes = Vocabulary(terms[used]), codes.reshape(-1, WINDOW)
-            inputs, kept = known.vectors(net), {}
-            logits = forward(net, projected(net, inputs), codes, kept)
-            error = (_sigmoid(logits) - toxic[chosen]) / len(chosen)
-            step += 1
-            rate = RATE * (1 - epoch / epochs) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-            for k, g in gradients(net, known, inputs, codes, error, kept).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.001 * (g * g - square[k])
-                net[k] -= (rate * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
-    return net
+    cuts = [max(1, len(rows) // PART) for rows in labels]
+    judged = np.concatenate([rows[:cut] for rows, cut in zip(labels, cuts, strict=True)])
+    learned = [rows[cut:] for rows, cut in zip(labels, cuts, strict=True)]
+    every = np.concatenate(learned)
+    known, off = telling_words([texts[i] for i in every], toxic[every])
+    telling = np.concatenate([[0], np.sign(off) * (np.abs(off) - TELLING_ERRORS) / 3]).clip(-1, 1.5)
+    if len(known):
+        net["known"] = known
+        net["words"] = (random.standard_normal((len(known) + 1, WIDTH)) * 0.03).astype(np.float32)
+        net["words"][:, 0] = telling
+
+    learning = [k for k in net if k != "known"]
+    mean = {k: np.zeros_like(net[k]) for k in learning}
+    square = {k: np.zeros_like(net[k]) for k in learning}
+    best, least = net, np.inf
+    for step in range(1, steps + 1):
+        chosen = np.concatenate([random.choice(rows, n)
+                                 for rows, n in zip(learned, BATCH_TEXTS, strict=True)])
+        terms, codes, owner = windows([texts[i] for i in chosen])
+        # Among windows without a telling word, any one will do.
+        rows = Vocabulary(terms).rows(net)
+        clear = telling[rows.clip(max=len(telling) - 1)][codes].max(axis=1)
+        codes = codes[worst(clear + 1e-3 * random.random(len(codes)), owner)]
+        used, codes = np.unique(codes, return_inverse=True)
+        words, codes = Vocabulary(terms[used]), codes.reshape(-1, WINDOW)
+        inputs, kept = words.vectors(net), {}
+        logits = forward(net, projected(net, inputs), codes, kept)
+        error = (_sigmoid(logits) - toxic[chosen]) / len(chosen)
+        rate = RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+        for k, g in gradients(net, words, inputs, codes, error, kept).items():
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.001 * (g * g - square[k])
+            net[k] = net[k] - (rate * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
+        if step % CHECKED_EVERY == 0 or step == steps:
+            loss = _loss(net, [texts[i] for i in judged], toxic[judged])
+            if loss < least:
+                best, least = dict(net), loss
+    return best
 
 
 def score_texts(net: dict[str, np.ndarray], texts: Sequence[str]) -> np.ndarray:
@@ -213,7 +287,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> dict[
     """Train on at most ``sample`` labelled texts of each class.
 
     ``labels`` has ``doc_id, toxic`` (0 or 1; others are ignored).  The sample is
-    drawn by hash among texts of at most ``SAMPLE_CHARS`` characters.
+    drawn by hash among texts of at most ``SAMPLE_CHARS`` characters.  Null texts
+    are left out.  Without labels of both kinds the network stays untrained.
     """
     labelled = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
                 .join(labels.select("doc_id", "toxic"), "doc_id"))
