@@ -9,13 +9,14 @@ much.  The nearer quartile counts: noise on one side of the median leaves it be.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage
+from climgrid.llm.texts import broadcast_if_small, chunks, cut_lineage, row_identity
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -84,22 +85,26 @@ def _blank(line: str) -> bool:
     return line[0] in " \t\n\v\f\r" and not line.encode().split()
 
 
-@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
-def measures(text: pd.Series) -> pd.DataFrame:
-    """The counts of :func:`measure_texts` as a column; a null text has no words."""
-    parts = [measure_texts(part["text"]) for part in chunks(iter([text.to_frame("text")]))]
-    return pd.concat(parts or [measure_texts(pd.Series([], dtype=object))], ignore_index=True)
-
-
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with the counts of every text, their ratios and ``base_failed``."""
-    per_word = F.greatest("m.n_words", F.lit(1))
-    return docs.withColumn("m", measures("text")).select(
-        *[F.col(c) for c in docs.columns], "m.*", (F.col("m.n_marks") / per_word).alias("marks_per_word"),
-        (F.col("m.word_chars") / per_word).alias("word_length"),
-        ((F.col("m.n_words") < MIN_WORDS)
-         | (100 * F.col("m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("m.n_words")))
-        .alias("base_failed"))
+    """``key, doc_id, lang, source`` with counts, their ratios and ``base_failed``.
+
+    A null text has no words.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in chunks(frames):
+            yield pd.concat([frame.drop(columns="text"), measure_texts(frame["text"])], axis=1)
+
+    rows = docs.select(row_identity("doc_id", "lang", "source", "text").alias("key"),
+                       "doc_id", "lang", "source", "text")
+    kept = rows.drop("text").schema
+    for name in COUNTS:
+        kept = kept.add(name, "long")
+    per_word = F.greatest("n_words", F.lit(1))
+    return rows.mapInPandas(run, kept).withColumns({
+        "marks_per_word": F.col("n_marks") / per_word,
+        "word_length": F.col("word_chars") / per_word,
+        "base_failed": (F.col("n_words") < MIN_WORDS)
+        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))})
 
 
 def ranges(measured: DataFrame) -> DataFrame:
@@ -134,35 +139,29 @@ def ranges(measured: DataFrame) -> DataFrame:
                                      *[limit.alias(name) for name, limit in limits.items()]))
 
 
-def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """``measured`` with the verdict ``kept``."""
+def assess(docs: DataFrame) -> DataFrame:
+    """The measures of every document with ``base_failed`` and the verdict ``kept``.
+
+    ``docs`` has ``doc_id, text, lang, source``.  Null languages and sources
+    form groups of their own; documents without words fail.
+    """
+    measured = cut_lineage(measure(docs))
     within = F.lit(True)
     for name in LEAST_SPREAD:
         within &= F.coalesce(F.col(name).between(F.col(f"least_{name}"), F.col(f"most_{name}")),
                              F.lit(True))
-    return (measured.join(broadcast_if_small(limits),
+    return (measured.join(broadcast_if_small(ranges(measured)),
                           F.col("lang").eqNullSafe(F.col("for_lang"))
                           & F.col("source").eqNullSafe(F.col("for_source")), "left")
             .select(*measured.columns, (~F.col("base_failed") & within).alias("kept")))
 
 
-def assess(docs: DataFrame) -> DataFrame:
-    """The measures of every document with ``base_failed`` and the verdict ``kept``.
-
-    ``docs`` has ``doc_id, text, lang, source``; the result has them without
-    ``text``.  Null languages and sources form groups of their own; documents
-    without words fail.
-    """
-    measured = cut_lineage(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"))
-    return _judged(measured, ranges(measured))
-
-
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose verdict is to keep them, all columns unchanged.
 
-    Null texts go, like all texts without words.  Texts are measured once for
-    the ranges and again where they are filtered, which moves none of them.
+    Null texts go, like all texts without words.
     """
-    rows = docs.select(F.struct("*").alias("row"), "lang", "source", "text")
-    limits = ranges(measure(docs.select("lang", "source", "text")))
-    return _judged(measure(rows), limits).where("kept").select("row.*")
+    kept = assess(docs).where("kept").select(F.col("key").alias("kept_key"))
+    key = row_identity("doc_id", "lang", "source", "text")
+    return (docs.select(F.struct("*").alias("row"), key.alias("key"))
+            .join(kept, F.col("key") == F.col("kept_key"), "left_semi").select("row.*"))

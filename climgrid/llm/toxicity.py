@@ -290,8 +290,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> dict[
     drawn by hash among texts of at most ``SAMPLE_CHARS`` characters.  Null texts
     are left out.  Without labels of both kinds the network stays untrained.
     """
-    labelled = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
-                .join(labels.select("doc_id", "toxic"), "doc_id"))
+    short = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    # The sample is drawn by id, so only its texts travel.
+    found = labels.select("doc_id", "toxic").join(short.select("doc_id"), "doc_id", "left_semi")
+    drawn = [found.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(sample)
+             for toxic in (0, 1)]
+    labelled = short.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
     rows = [row for toxic in (0, 1) for row in labelled.where(F.col("toxic") == toxic)
             .orderBy(F.xxhash64("doc_id"), "text").limit(sample).collect()]
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
