@@ -211,3 +211,23 @@ def test_window_masks_admit_exactly_the_cells_of_some_window(spark):
     assert sorted((r["x"], r["y"]) for r in found) == sorted(
         (x, y) for x in range(160) for y in range(7)
         if any(a <= x <= b and c <= y <= d for a, b, c, d in windows))
+
+
+def test_a_much_requested_day_is_not_joined_in_one_task(spark, capsys):
+    from climgrid.operators.requests import request_day_cells
+
+    requests = spark.range(50).selectExpr("id AS request_id", "'a' AS uri", "array(3D, 3D) AS days")
+    cells = spark.range(40).selectExpr(
+        "'a' AS uri", "'pr' AS variable", "3 AS day", "0 AS y", "int(id) AS x", "1F AS raw",
+        "2F AS fill_value", "timestamp_seconds(0) AS loaded_at")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = request_day_cells(requests, cells)
+        found.explain()
+        assert found.count() == 50 * 2 * 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
