@@ -23,6 +23,11 @@ from climgrid.streaming.store import append_batch, commit, read_table
 STATUS = "status"
 QUARANTINE = "quarantine"
 
+# A batch reads the archive's cells once per kind of request, however few it
+# holds.  So a long backlog is taken in this many batches, not in ever more.
+BATCHES = 4
+LEAST_BATCH = 1000
+
 
 def _next_batch(requests: DataFrame, done: DataFrame | None, after, batch_size: int):
     """Requests not taken yet, up to ``batch_size`` submission times; None if there are none.
@@ -52,9 +57,16 @@ def _outputs(accepted: DataFrame, boxes: DataFrame, sites: DataFrame,
 
 def run_request_batches(spark: SparkSession, store: str, requests: DataFrame,
                         files: DataFrame, variables: DataFrame, boxes: DataFrame,
-                        sites: DataFrame, cells: DataFrame, batch_size: int = 1000,
+                        sites: DataFrame, cells: DataFrame, batch_size: int | None = None,
                         max_batches: int | None = None) -> int:
-    """Run pending requests batch by batch; returns the number of batches run."""
+    """Run pending requests batch by batch; returns the number of batches run.
+
+    A batch holds ``batch_size`` submission times; without it ``LEAST_BATCH``,
+    or a share of all of them that takes the whole table in ``BATCHES``.
+    """
+    if batch_size is None:
+        times = requests.select("submitted_at").distinct().count()
+        batch_size = max(LEAST_BATCH, -(-times // BATCHES))
     runs = 0
     while max_batches is None or runs < max_batches:
         done = read_table(spark, store, STATUS)
