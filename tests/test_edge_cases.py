@@ -216,10 +216,11 @@ def test_window_masks_admit_exactly_the_cells_of_some_window(spark):
 def test_a_much_requested_day_is_not_joined_in_one_task(spark, capsys):
     from climgrid.operators.requests import request_day_cells
 
-    requests = spark.range(50).selectExpr("id AS request_id", "'a' AS uri", "array(3D, 3D) AS days")
+    requests = spark.range(50).selectExpr("id AS request_id", "if(id < 0, 'b', 'a') AS uri",
+                                          "array(3D, 3D) AS days")
     cells = spark.range(40).selectExpr(
-        "'a' AS uri", "'pr' AS variable", "3 AS day", "0 AS y", "int(id) AS x", "1F AS raw",
-        "2F AS fill_value", "timestamp_seconds(0) AS loaded_at")
+        "if(id < 0, 'b', 'a') AS uri", "'pr' AS variable", "int(3 + id % 1) AS day", "0 AS y",
+        "int(id) AS x", "1F AS raw", "2F AS fill_value", "timestamp_seconds(0) AS loaded_at")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
