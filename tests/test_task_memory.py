@@ -21,6 +21,7 @@ def assert_spread_first(df, capsys) -> None:
 
 @pytest.mark.parametrize("name", [
     "consecutive_dry_days",
+    "longest_hot_spell",
 ])
 def test_cells_are_spread_before_they_are_aggregated(spark, small_folder, capsys, name):
     assert_spread_first(job(name)(spark, small_folder), capsys)
