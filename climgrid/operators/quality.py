@@ -17,7 +17,7 @@ from climgrid.functions.grid import GRID, GridSpec, on_grid
 from climgrid.functions.timekeys import uri_year, with_time_key
 from climgrid.functions.values import is_fill, masked
 from climgrid.operators.catalog import file_lengths, header_fill, variable_fills
-from climgrid.operators.cells import CELL_KEY, current_cells, small_side
+from climgrid.operators.cells import CELL_KEY, current_cells, small_side, spread
 
 CELL_COLS = ("uri", "variable", "day", "y", "x", "raw", "fill_value", "loaded_at")
 MICROS_PER_HOUR = 3_600_000_000
@@ -139,7 +139,8 @@ def fill_value_mismatch(cells: DataFrame, variables: DataFrame) -> DataFrame:
 
 def duplicate_cells(cells: DataFrame) -> DataFrame:
     """Rows delivered more than once with identical content, with copy counts."""
-    return (cells.groupBy(*CELL_COLS).agg(F.count("*").cast("int").alias("n_copies"))
+    return (spread(cells, *CELL_KEY).groupBy(*CELL_COLS)
+            .agg(F.count("*").cast("int").alias("n_copies"))
             .where(F.col("n_copies") >= 2))
 
 

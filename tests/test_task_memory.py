@@ -24,6 +24,7 @@ def assert_spread_first(df, capsys) -> None:
     "longest_hot_spell",
     "site_ensemble_series",
     "point_monthly_means",
+    "duplicate_cells",
 ])
 def test_cells_are_spread_before_they_are_aggregated(spark, small_folder, capsys, name):
     assert_spread_first(job(name)(spark, small_folder), capsys)
