@@ -25,12 +25,13 @@ def assert_spread_first(df, capsys) -> None:
     "site_ensemble_series",
     "point_monthly_means",
     "duplicate_cells",
+    "point_annual_extremes",
 ])
 def test_cells_are_spread_before_they_are_aggregated(spark, small_folder, capsys, name):
     assert_spread_first(job(name)(spark, small_folder), capsys)
 
 
-@pytest.mark.parametrize("name", ["site_ensemble_series", "point_monthly_means"])
+@pytest.mark.parametrize("name", ["site_ensemble_series", "point_monthly_means", "point_annual_extremes"])
 def test_cells_under_sites_are_shuffled_once(spark, small_folder, capsys, name):
     job(name)(spark, small_folder).explain()
     assert "hashpartitioning(" in (plan := capsys.readouterr().out)
