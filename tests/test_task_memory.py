@@ -26,6 +26,7 @@ def assert_spread_first(df, capsys) -> None:
     "point_monthly_means",
     "duplicate_cells",
     "point_annual_extremes",
+    "display_tiles",
 ])
 def test_cells_are_spread_before_they_are_aggregated(spark, small_folder, capsys, name):
     assert_spread_first(job(name)(spark, small_folder), capsys)
