@@ -27,6 +27,7 @@ def assert_spread_first(df, capsys) -> None:
     "duplicate_cells",
     "point_annual_extremes",
     "display_tiles",
+    "day_slices",
 ])
 def test_cells_are_spread_before_they_are_aggregated(spark, small_folder, capsys, name):
     assert_spread_first(job(name)(spark, small_folder), capsys)
