@@ -38,3 +38,9 @@ def test_cells_under_sites_are_shuffled_once(spark, small_folder, capsys, name):
     job(name)(spark, small_folder).explain()
     assert "hashpartitioning(" in (plan := capsys.readouterr().out)
     assert plan.count("Exchange hashpartitioning(variable") + plan.count("Exchange hashpartitioning(uri") == 1
+
+
+def test_one_large_file_is_logged_by_many_tasks(spark, small_folder):
+    store = streamed.run_ingest(spark, table_path(small_folder, "cell_values"), new_store(spark, "spread"))
+    log = streamed.logged_cells(spark, store)
+    assert len(log.inputFiles()) > log.select("variable").distinct().count()
