@@ -44,3 +44,8 @@ def test_one_large_file_is_logged_by_many_tasks(spark, small_folder):
     store = streamed.run_ingest(spark, table_path(small_folder, "cell_values"), new_store(spark, "spread"))
     log = streamed.logged_cells(spark, store)
     assert len(log.inputFiles()) > log.select("variable").distinct().count()
+
+
+def test_file_progress_spreads_the_cells_of_a_file(spark, small_folder, capsys):
+    store = streamed.run_ingest(spark, table_path(small_folder, "cell_values"), new_store(spark, "spread"))
+    assert_spread_first(streamed.file_progress_result(spark, store), capsys)
