@@ -68,9 +68,13 @@ def flip_rows(pixels="pixels", n_cols="n_cols", n_rows="n_rows") -> Column:
 
 
 def to_matrix(pixels="pixels", n_cols="n_cols", n_rows="n_rows") -> Column:
-    """Reshape a flat tile into ``n_rows`` arrays of ``n_cols`` values."""
+    """Reshape a flat tile into ``n_rows`` arrays of ``n_cols`` values.
+
+    The outer function names the tile, so that it is gathered once and not for every row.
+    """
     return F.expr(
-        f"transform(sequence(0, {n_rows} - 1), r -> slice({pixels}, r * {n_cols} + 1, {n_cols}))")
+        f"transform(array({pixels}), tile -> transform(sequence(0, {n_rows} - 1), "
+        f"r -> slice(tile, r * {n_cols} + 1, {n_cols})))[0]")
 
 
 def pow2_side(n="n") -> Column:
