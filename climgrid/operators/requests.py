@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from climgrid.functions.grid import GRID, GridSpec
 from climgrid.operators.catalog import select_variable
-from climgrid.operators.cells import (clip_to_windows, current_cells, near_requested_windows,
-                                      small_side)
+from climgrid.operators.cells import cells_on_days, current_cells, small_side
 from climgrid.operators.targets import box_windows, snap_points
 
 BOX_KINDS = ("box", "slice", "display")
@@ -100,9 +99,7 @@ def request_cells(cells: DataFrame, day_windows: DataFrame) -> DataFrame:
     touches key columns only, so it commutes with deduplication and keeps the
     deduplication shuffle to the cells requests can use.
     """
-    on = ["uri", "day"]
-    narrowed = near_requested_windows(cells, day_windows, on)
-    return clip_to_windows(current_cells(narrowed), day_windows, on=on)
+    return cells_on_days(cells, day_windows)
 
 
 def read_cells(requests: DataFrame, boxes: DataFrame, sites: DataFrame, cells: DataFrame,
