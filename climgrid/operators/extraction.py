@@ -16,7 +16,7 @@ from climgrid.functions.grid import GRID, GridSpec, snapped_extent_columns, with
 from climgrid.functions.timekeys import with_time_key
 from climgrid.functions.values import is_valid, masked
 from climgrid.operators.catalog import select_variable
-from climgrid.operators.cells import current_cells, small_side
+from climgrid.operators.cells import asked_for, at_any_point, current_cells, small_side
 from climgrid.operators.requests import (box_requests, first_day, point_requests,
                                          request_cells, request_days)
 from climgrid.operators.tiles import (finish_tiles, gather_tiles, north_up_index, resample_pow2, to_matrix,
@@ -66,8 +66,8 @@ def point_request_days(requests: DataFrame, sites: DataFrame, grid: GridSpec = G
 def series_of_days(days: DataFrame, cells: DataFrame) -> DataFrame:
     """Raw and masked values with time keys for rows of :func:`point_request_days`."""
     keys = ["uri", "day", "x", "y"]
-    narrowed = cells.join(small_side(days.select(*keys).distinct()), keys, "left_semi")
-    series = current_cells(narrowed).join(days, keys)
+    narrowed = at_any_point(asked_for(cells, days, keys), days)
+    series = current_cells(narrowed, cluster_by=keys).join(small_side(days), keys)
     series = with_time_key(series).withColumn("value", masked("raw", "fill_value"))
     return series.select("request_id", "point_id", "uri", "variable", "seq", "day", "x", "y",
                          "instant", "ts", "raw", "value")

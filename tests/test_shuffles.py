@@ -25,6 +25,7 @@ def large_lookups(spark, monkeypatch):
     "box_tiles",
     "box_mean_tiles",
     "wrapped_box_tiles",
+    "point_series",
 ])
 def test_requested_cells_are_shuffled_once(spark, small_folder, capsys, large_lookups, name):
     job(name)(spark, small_folder).explain()
