@@ -6,6 +6,9 @@ import pytest
 
 from climgrid.operators import cells as c
 from climgrid.plans import job
+from climgrid.sources import tables as t
+from climgrid.streaming import cells as streamed
+from climgrid.streaming.store import new_store
 
 
 @pytest.fixture
@@ -31,3 +34,14 @@ def test_requested_cells_are_shuffled_once(spark, small_folder, capsys, large_lo
     job(name)(spark, small_folder).explain()
     # One shuffle of the cells and one of the requested days.
     assert capsys.readouterr().out.count("Exchange hashpartitioning(uri") == 2
+
+
+@pytest.mark.parametrize("name, targets, run, derive", [
+    ("boxes", t.area_boxes, streamed.run_box_tiles, "tiles_of_days"),
+])
+def test_a_batch_finds_the_days_it_changes_once(spark, small_folder, monkeypatch, name, targets, run, derive):
+    kept, original = [], getattr(streamed, derive)
+    monkeypatch.setattr(streamed, derive, lambda days, cells: kept.append(days.is_cached) or original(days, cells))
+    run(spark, t.table_path(small_folder, "cell_values"), new_store(spark, name),
+        t.extract_requests(spark, small_folder), targets(spark, small_folder))
+    assert kept and all(kept)
