@@ -38,6 +38,7 @@ def test_requested_cells_are_shuffled_once(spark, small_folder, capsys, large_lo
 
 @pytest.mark.parametrize("name, targets, run, derive", [
     ("boxes", t.area_boxes, streamed.run_box_tiles, "tiles_of_days"),
+    ("points", t.sites, streamed.run_point_series, "series_of_days"),
 ])
 def test_a_batch_finds_the_days_it_changes_once(spark, small_folder, monkeypatch, name, targets, run, derive):
     kept, original = [], getattr(streamed, derive)
