@@ -65,8 +65,7 @@ def pow2_file_day_tiles(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
 
 def pyramid_base(cells: DataFrame, grid: GridSpec = GRID) -> DataFrame:
     """Level 0 of the pyramid: valid values as double, ``n_base`` 1."""
-    current = with_value(current_cells(cells.where(on_grid(grid))))
-    return (current.where(is_valid("value"))
+    return (file_day_cells(cells, grid).where(is_valid("value"))
             .select(*FILE_DAY, "y", "x", F.col("value").cast("double").alias("value"),
                     F.lit(1).cast("long").alias("n_base")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from climgrid.operators import cells as c
+from climgrid.operators import rasters
 from climgrid.plans import job
 from climgrid.sources import tables as t
 from climgrid.streaming import cells as streamed
@@ -36,6 +37,11 @@ def test_requested_cells_are_shuffled_once(spark, small_folder, capsys, large_lo
     assert capsys.readouterr().out.count("Exchange hashpartitioning(uri") == 2
 
 
+def test_the_first_level_of_a_pyramid_needs_no_second_shuffle(spark, small_folder, capsys):
+    rasters.coarsen(rasters.pyramid_base(t.cell_values(spark, small_folder))).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 @pytest.mark.parametrize("name, targets, run, derive", [
     ("boxes", t.area_boxes, streamed.run_box_tiles, "tiles_of_days"),
     ("points", t.sites, streamed.run_point_series, "series_of_days"),
