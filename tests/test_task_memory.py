@@ -1,9 +1,12 @@
-"""A task's share of the cells follows the session's partitions, not the size of files."""
+"""A task's share of the cells is bounded, whatever the size of files and tables."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from climgrid.operators import cells as c
 from climgrid.plans import job
 from climgrid.sources.tables import table_path
 from climgrid.streaming import cells as streamed
@@ -49,3 +52,13 @@ def test_one_large_file_is_logged_by_many_tasks(spark, small_folder):
 def test_file_progress_spreads_the_cells_of_a_file(spark, small_folder, capsys):
     store = streamed.run_ingest(spark, table_path(small_folder, "cell_values"), new_store(spark, "spread"))
     assert_spread_first(streamed.file_progress_result(spark, store), capsys)
+
+
+@pytest.mark.parametrize("name", [
+    "box_tiles",
+])
+def test_partitions_grow_with_the_cells(spark, small_folder, capsys, monkeypatch, name):
+    monkeypatch.setattr(c, "TASK_CELLS", 2)
+    job(name)(spark, small_folder).explain()
+    partitions = re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert partitions and min(map(int, partitions)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
