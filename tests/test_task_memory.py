@@ -57,6 +57,7 @@ def test_file_progress_spreads_the_cells_of_a_file(spark, small_folder, capsys):
 @pytest.mark.parametrize("name", [
     "box_tiles",
     "longest_hot_spell",
+    "box_mean_tiles",
 ])
 def test_partitions_grow_with_the_cells(spark, small_folder, capsys, monkeypatch, name):
     monkeypatch.setattr(c, "TASK_CELLS", 2)
