@@ -58,9 +58,10 @@ def test_file_progress_spreads_the_cells_of_a_file(spark, small_folder, capsys):
     "box_tiles",
     "longest_hot_spell",
     "box_mean_tiles",
+    "box_zonal_stats_by_zone",
 ])
-def test_partitions_grow_with_the_cells(spark, small_folder, capsys, monkeypatch, name):
-    monkeypatch.setattr(c, "TASK_CELLS", 2)
-    job(name)(spark, small_folder).explain()
+def test_partitions_grow_with_the_cells(spark, mid_folder, capsys, monkeypatch, name):
+    monkeypatch.setattr(c, "TASK_CELLS", 10)
+    job(name)(spark, mid_folder).explain()
     partitions = re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert partitions and min(map(int, partitions)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
