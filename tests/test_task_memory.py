@@ -61,6 +61,7 @@ def test_file_progress_spreads_the_cells_of_a_file(spark, small_folder, capsys):
     "box_zonal_stats_by_zone",
     "wrapped_box_tiles",
     "display_tiles",
+    "day_slices",
 ])
 def test_partitions_grow_with_the_cells(spark, mid_folder, capsys, monkeypatch, name):
     monkeypatch.setattr(c, "TASK_CELLS", 10)
